@@ -24,7 +24,8 @@ from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
 
-from ferrylane.session import case_sensitive, session_settings
+from ferrylane.session import case_sensitive, read_table, scratch_database, session_settings
+from ferrylane.sources.slices import region_b_slice
 from ferrylane.spec import SpecError, check_mode
 
 
@@ -231,3 +232,40 @@ def recover_partitions(spark: SparkSession, table: str) -> None:
 def table_location(spark: SparkSession, table: str) -> str:
     rows = spark.sql(f"DESCRIBE TABLE EXTENDED {quote_table(table)}").where("col_name = 'Location'").collect()
     return rows[0][1]
+
+
+# Entry points over a folder of tables -------------------------------------------------
+
+
+def write_partitioned_at(spark: SparkSession, folder: str) -> DataFrame:
+    """The regional slice written to a new table partitioned by date, read back."""
+    db = scratch_database(spark, "partitioned")
+    write_table(region_b_slice(spark, folder), f"{db}.transactions", "overwrite", ["transaction_date"])
+    return spark.table(f"{db}.transactions")
+
+
+def write_format_at(spark: SparkSession, folder: str) -> DataFrame:
+    """The whole product catalog stored as Snappy-compressed ORC, read back."""
+    db = scratch_database(spark, "orc")
+    write_table(read_table(spark, folder, "product_catalog"), f"{db}.product_catalog", "overwrite", fmt="orc")
+    return spark.table(f"{db}.product_catalog")
+
+
+def create_empty_target_at(spark: SparkSession, folder: str) -> DataFrame:
+    """An empty date-partitioned target with the regional slice's schema, read back."""
+    db = scratch_database(spark, "empty")
+    create_empty_target(region_b_slice(spark, folder), f"{db}.transactions", ["transaction_date"])
+    return spark.table(f"{db}.transactions")
+
+
+_SLICE_WHERE = "WHERE region = 'REGION_B' AND transaction_date >= DATE '2024-01-01'"
+
+WRITE_PARTITIONED_SQL = f"""
+SELECT customer_id, transaction_id, amount, region, transaction_date FROM customer_transactions {_SLICE_WHERE}
+"""
+
+WRITE_FORMAT_SQL = "SELECT * FROM product_catalog"
+
+CREATE_EMPTY_TARGET_SQL = """
+SELECT customer_id, transaction_id, amount, region, transaction_date FROM customer_transactions WHERE false
+"""

@@ -20,7 +20,7 @@ from pyspark.sql.types import BooleanType, LongType, StringType, StructField, St
 from ferrylane.functions.columns import elapsed_ms, first_line_message, utc_date, utc_midnight
 from ferrylane.operators.ordering import broadcast_if_small, ordered_positions, top_k_positions
 from ferrylane.operators.writes import insert_into, quote_table, split_table
-from ferrylane.session import read_table
+from ferrylane.session import read_table, scratch_database
 
 AUDIT_LOG = "transfer_audit_log"
 
@@ -397,6 +397,16 @@ def row_count_anomalies_at(spark: SparkSession, folder: str) -> DataFrame:
     return row_count_anomalies(_audit(spark, folder))
 
 
+def audit_append_at(spark: SparkSession, folder: str) -> DataFrame:
+    """Audit rows for every finished run attempt, appended to a new audit table and read back."""
+    table = f"{scratch_database(spark, 'audit')}.{AUDIT_LOG}"
+    audit_init(spark, table)
+    rows = audit_rows(read_table(spark, folder, "transfer_runs"), read_table(spark, folder, "transfer_specs"))
+    if not audit_append(rows, table):
+        raise RuntimeError(f"audit rows could not be appended to {table}")
+    return read_audit(spark, table)
+
+
 def audit_run_reconciliation_at(spark: SparkSession, folder: str) -> DataFrame:
     return audit_run_reconciliation(read_table(spark, folder, "transfer_runs"), _audit(spark, folder))
 

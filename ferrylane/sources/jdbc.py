@@ -88,8 +88,13 @@ def _recheck(df: DataFrame, condition: str | None, exact: bool) -> DataFrame:
         return df
 
 
-def _read(spark: SparkSession, source: JdbcSource, query: str, **kwargs) -> DataFrame:
-    return spark.read.jdbc(source.url.strip(), query, properties=source.connection_properties(), **kwargs)
+def _read(spark: SparkSession, source: JdbcSource, query: str, exact_filter: bool = False, **kwargs) -> DataFrame:
+    props = source.connection_properties()
+    if exact_filter:
+        # Keep the Spark-side recheck in Spark: a pushed-down copy would run with
+        # the database's comparison rules again.
+        props["pushDownPredicate"] = "false"
+    return spark.read.jdbc(source.url.strip(), query, properties=props, **kwargs)
 
 
 def jdbc_scan(
@@ -102,7 +107,7 @@ def jdbc_scan(
     exact_filter: bool = True,
 ) -> DataFrame:
     """Read the filtered, projected table on a single connection (one task)."""
-    df = _read(spark, source, source_query(table, columns, condition))
+    df = _read(spark, source, source_query(table, columns, condition), exact_filter)
     return _recheck(_respell(df, columns), condition, exact_filter)
 
 
@@ -129,6 +134,7 @@ def jdbc_range_scan(
         spark,
         source,
         source_query(table, columns, condition),
+        exact_filter,
         column=split_column,
         lowerBound=int(lower_bound),
         upperBound=int(upper_bound),
@@ -154,7 +160,7 @@ def jdbc_predicate_scan(
     """
     if not predicates:
         raise ValueError("a predicate split needs at least one predicate")
-    df = _read(spark, source, source_query(table, columns, condition), predicates=list(predicates))
+    df = _read(spark, source, source_query(table, columns, condition), exact_filter, predicates=list(predicates))
     return _recheck(_respell(df, columns), condition, exact_filter)
 
 
