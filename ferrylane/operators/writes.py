@@ -196,6 +196,10 @@ def insert_into(
         raise SpecError(f"insert target {table} does not exist")
     target_cols = spark.table(table).columns
     data = df if by_position else align_by_name(df, target_cols, case_sensitive(spark))
+    parts = [c.name for c in spark.catalog.listColumns(table) if c.isPartition]
+    if parts:
+        # Cluster rows by partition value so each task writes few partition directories.
+        data = data.hint("rebalance", *[data.columns[target_cols.index(p)] for p in parts])
     if overwrite:
         with session_settings(spark, {"spark.sql.sources.partitionOverwriteMode": "dynamic"}):
             data.write.insertInto(table, overwrite=True)
