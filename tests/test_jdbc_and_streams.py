@@ -84,6 +84,7 @@ def test_auto_split_picks_a_key_and_falls_back_without_rows(spark, derby):
 
 
 def test_hive2_urls_are_refused_before_connecting(spark):
+    # A made-up host for the test; nothing is contacted.
     src = jdbc.JdbcSource("jdbc:hive2://warehouse.invalid:10000/default")
     with pytest.raises(SpecError):
         jdbc.jdbc_scan(spark, src, "t", ["a"], None)
