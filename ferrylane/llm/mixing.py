@@ -46,8 +46,9 @@ def _features(text: str, known: dict[bytes, int]) -> tuple[int, np.ndarray, list
     """Number of words, buckets of its distinct words, and the text's statistics."""
     words = text.lower().encode().split()
     distinct = set(words)
-    for word in distinct - known.keys():
-        known[word] = zlib.crc32(word.strip(b".,;:!?")) % BUCKETS
+    for word in distinct:
+        if word not in known:
+            known[word] = zlib.crc32(word.strip(b".,;:!?")) % BUCKETS
     return len(words), np.unique(np.fromiter(map(known.__getitem__, distinct), np.int64, len(distinct))), describe(text)
 
 

@@ -51,7 +51,7 @@ class WordCache:
         if len(self.known) > self.most:
             self.known = dict(self.special)
         keys = [word_keys(text, self.pattern) for text in texts]
-        missing = list(set().union(*keys) - self.known.keys())
+        missing = [key for key in set().union(*keys) if key not in self.known]
         if missing:
             words = [key[1:] if key[0] == " " else " " + key for key in missing]
             self.known.update(zip(missing, self.compute(words), strict=True))
