@@ -16,7 +16,10 @@ a piece of one token. Repeated rows are packed as often as they occur.
 
 from __future__ import annotations
 
+import json
 import os
+import re
+import struct
 import zlib
 from collections import Counter
 from collections.abc import Iterable, Iterator
@@ -24,35 +27,47 @@ from functools import lru_cache
 
 import numpy as np
 import pyarrow as pa
+import tiktoken
 from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
 from ferrylane.llm.text import stored, text_blocks
-from ferrylane.llm.words import WordCache, read_vocabulary, special_strings
+from ferrylane.llm.words import WordCache, byte_characters, read_vocabulary, special_strings
 from ferrylane.session import read_table
 
 GRAIN = 32
+#: How a byte-level BPE tokenizer cuts a text before it merges bytes.
+PIECES = r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"
+only_latin = re.compile("[\0-\u024f]+").fullmatch
 _PIECE = "doc_id long, start long, length int, ids_crc32 long, doc_tokens long, task int, place long"
 
 
 @lru_cache(1)
 def _encoder(vocabulary: str) -> WordCache:
-    """One cache for each Python worker and vocabulary: the ids of a word as little-endian 32-bit integers."""
+    """One cache for each Python worker and vocabulary: the ids of a word as little-endian 32-bit integers.
+
+    Words of Latin characters, nearly all, go through ``tiktoken``. It gives the same ids
+    in a third of the time; on newer characters its version of Unicode may differ.
+    """
     os.environ["TOKENIZERS_PARALLELISM"] = "false"  # Spark already runs a task on every core
-    tokenizer = Tokenizer.from_str(vocabulary)
+    tokenizer, special = Tokenizer.from_str(vocabulary), special_strings(vocabulary)
+    byte_of = {char: b for b, char in enumerate(byte_characters())}
+    ranks = {bytes(map(byte_of.__getitem__, token)): key for token, key in json.loads(vocabulary)["model"]["vocab"].items() if token not in special}
+    latin = tiktoken.Encoding("latin", pat_str=PIECES, mergeable_ranks=ranks, special_tokens={})
 
     def encode(words: list[str]) -> list[bytes]:
-        return [np.array(x.ids, "<u4").tobytes() for x in tokenizer.encode_batch_fast(words, add_special_tokens=False)]
+        ids = [latin.encode_ordinary(w) if only_latin(w) else tokenizer.encode(w, add_special_tokens=False).ids for w in words]
+        return [struct.pack(f"<{len(own)}I", *own) for own in ids]
 
-    return WordCache(encode, {k: np.array([v], "<u4").tobytes() for k, v in special_strings(vocabulary).items()})
+    return WordCache(encode, {text: struct.pack("<I", key) for text, key in special.items()})
 
 
 def cut_pieces(docs: DataFrame, vocabulary: str, capacity: int, end_id: int) -> DataFrame:
     """Tokenise whole texts and cut them, numbering pieces of equal length within each task."""
     shared = docs.sparkSession.sparkContext.broadcast(vocabulary)
-    end = np.array([end_id], "<u4").tobytes()
+    end = struct.pack("<I", end_id)
 
     def cut(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         encoder, task, places = _encoder(shared.value), TaskContext.get().partitionId(), Counter()

@@ -24,7 +24,7 @@ from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
 from ferrylane.llm.text import text_blocks
-from ferrylane.llm.words import WordCache, read_vocabulary, special_strings
+from ferrylane.llm.words import WordCache, byte_characters, is_latin, read_vocabulary, special_strings
 from ferrylane.session import read_table
 
 NO_RANK = np.iinfo(np.int32).max
@@ -43,16 +43,13 @@ class PairMerger:
         self.keys = (left * self.size + right)[order]
         self.ranks = order.astype(np.int32)
         self.merged = merged[order]
-        self.symbol = np.zeros(0x200, np.int32)  # the vocabulary writes each byte as a character below U+0200
-        for char, key in ids.items():
-            if len(char) == 1:
-                self.symbol[ord(char)] = key
+        self.symbol = np.array([ids[char] for char in byte_characters()], np.int32)
 
-    def counts(self, words: list[str]) -> np.ndarray:
-        """How many symbols each word keeps; words are in the vocabulary's byte alphabet and not empty."""
+    def counts(self, words: list[bytes]) -> np.ndarray:
+        """How many symbols each word keeps; no word is empty."""
         left = np.zeros(len(words), np.int64)
         sizes = np.fromiter(map(len, words), np.int64, len(words))
-        ids = self.symbol[np.frombuffer("".join(words).encode("utf-32-le"), np.uint32)]
+        ids = self.symbol[np.frombuffer(b"".join(words), np.uint8)]
         word = np.repeat(np.arange(len(words)), sizes)
         while len(ids):
             first = np.concatenate(([True], word[1:] != word[:-1]))
@@ -84,10 +81,10 @@ def _counter(vocabulary: str) -> WordCache:
     merger, tokenizer = PairMerger(vocabulary), Tokenizer.from_str(vocabulary)
     split = tokenizer.pre_tokenizer.pre_tokenize_str
 
-    def pieces(word: str) -> list[str]:
-        if word[0] == " " and word.isascii() and word[1:].isalpha():
-            return ["\u0120" + word[1:]]  # the vocabulary's sign for a space
-        return [piece for piece, _ in split(word)]
+    def pieces(word: str) -> list[bytes]:
+        if is_latin(word):
+            return [word.encode()] if word[-1] not in ".," else [word[:-1].encode(), word[-1].encode()]
+        return [word[a:b].encode() for _, (a, b) in split(word)]
 
     def count(words: list[str]) -> list[int]:
         parts = list(map(pieces, words))

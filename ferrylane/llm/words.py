@@ -13,6 +13,8 @@ import re
 from collections.abc import Callable, Iterable
 
 _SPACE = re.compile(r" (?=\S)")
+#: Letters that every version of Unicode knows, so that all tokenizers agree on them.
+_LATIN = re.compile(" ?[A-Za-z\u00c0-\u00d6\u00d8-\u00f6\u00f8-\u024f]+[.,]?")
 
 
 def read_vocabulary(name: str = "byte_bpe_50k.json", folder: str | None = None) -> str:
@@ -21,6 +23,13 @@ def read_vocabulary(name: str = "byte_bpe_50k.json", folder: str | None = None)
         return file.read()
 
 
+def byte_characters() -> list[str]:
+    """How a byte-level vocabulary writes each byte: visible Latin-1 as it is, the others as characters from U+0100 on."""
+    visible = {*range(0x21, 0x7F), *range(0xA1, 0xAD), *range(0xAE, 0x100)}
+    others = iter(range(0x100, 0x200))
+    return [chr(b) if b in visible else chr(next(others)) for b in range(256)]
+
+
 def special_strings(vocabulary: str) -> dict[str, int]:
     """The strings, with their ids, that are one token each wherever a text has them."""
     return {x["content"]: x["id"] for x in json.loads(vocabulary)["added_tokens"]}
@@ -38,6 +47,11 @@ def word_keys(text: str, special: re.Pattern | None) -> list[str]:
     return [" " + first, *rest] if first else rest
 
 
+def is_latin(word: str) -> bool:
+    """Whether a word has Latin letters only, but for a space before and a full stop or comma behind them."""
+    return _LATIN.fullmatch(word) is not None
+
+
 class WordCache:
     """What ``compute`` returns for each word, kept for up to ``most`` words and one batch more."""
 
