@@ -16,6 +16,8 @@ WRITE_MODES = ("overwrite", "append", "ignore", "errorifexists")
 MODE_ALIASES = {"error": "errorifexists"}
 DEFAULT_MODE = "overwrite"
 
+WHITE_SPACE = " \t\n\x0b\f\r"
+
 # Message used when a failed attempt recorded no error text.
 UNKNOWN_ERROR = "Unknown error"
 
@@ -86,7 +88,7 @@ def first_line_message(c: str | Column, unknown: str = "unknown error") -> Colum
 
     Null, empty and blank messages all become ``unknown``.
     """
-    first = F.trim(F.regexp_extract(col_of(c), r"^([^\r\n]*)", 1))
+    first = F.trim(F.regexp_extract(col_of(c), r"^([^\r\n]*)", 1), F.lit(WHITE_SPACE))
     low = F.lower(first)
     return F.when(col_of(c).isNull() | (low == F.lit("")), F.lit(unknown)).otherwise(low)
 

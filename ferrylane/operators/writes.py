@@ -2,8 +2,8 @@
 
 * ``overwrite`` replaces the table, rows and schema. When the table exists, the
   new rows are first written to a staging table beside it, and only once that
-  write has committed is the old table dropped and the staging table renamed in
-  its place, so a failed read or write leaves the old table as it was.
+  write has committed does it take the old table's place, so a failed read, write
+  or rename leaves the old table as it was.
 * ``append`` adds rows, matching columns by name, and creates an absent table.
 * ``ignore`` writes only when the table is absent; otherwise nothing is read.
 * ``errorifexists`` (alias ``error``) writes only when the table is absent;
@@ -22,7 +22,8 @@ import uuid
 from collections.abc import Sequence
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
+from pyspark.sql import functions as F
 
 from ferrylane.session import case_sensitive, read_table, scratch_database, session_settings
 from ferrylane.sources.slices import region_b_slice
@@ -79,8 +80,10 @@ def check_partition_columns(df: DataFrame, partition_by: Sequence[str], case_sen
     return resolved
 
 
-def _writer(df: DataFrame, partition_by: Sequence[str], fmt: str, compression: str | None, cluster: bool):
+def _writer(df: DataFrame, partition_by: Sequence[str], fmt: str, compression: str | None, cluster: bool, written=None):
     data = df.hint("rebalance", *partition_by) if (partition_by and cluster) else df
+    if written is not None:
+        data = data.observe(written, F.count(F.lit(1)).alias("rows"))
     w = data.write.format(fmt)
     if compression:
         w = w.option("compression", compression)
@@ -103,8 +106,12 @@ def write_table(
     *,
     create_database: bool = True,
     cluster_partitions: bool = True,
+    written: Observation | None = None,
 ) -> WriteOutcome:
-    """Write ``df`` to catalog table ``table`` in ``mode`` (any case; see module doc)."""
+    """Write ``df`` to catalog table ``table`` in ``mode`` (any case; see module doc).
+
+    ``written`` counts, as ``rows``, what reaches the writer after any shuffle.
+    """
     spark = df.sparkSession
     m = check_mode(mode)
     parts = check_partition_columns(df, partition_by, case_sensitive(spark))
@@ -118,17 +125,18 @@ def write_table(
         raise TargetExistsError(f"target table {table} already exists")
 
     if not exists:
-        _writer(df, parts, fmt, compression, cluster_partitions).mode("errorifexists").saveAsTable(table)
+        _writer(df, parts, fmt, compression, cluster_partitions, written).mode("errorifexists").saveAsTable(table)
         return WriteOutcome(table, m, skipped=False, created=True)
 
     if m == "append":
         target_cols = spark.table(table).columns
         aligned = align_by_name(df, target_cols, case_sensitive(spark))
         target_parts = [c.name for c in spark.catalog.listColumns(table) if c.isPartition]
-        _writer(aligned, target_parts, fmt, compression, cluster_partitions).mode("append").saveAsTable(table)
+        fmt = table_detail(spark, table, "Provider")
+        _writer(aligned, target_parts, fmt, compression, cluster_partitions, written).mode("append").saveAsTable(table)
         return WriteOutcome(table, m, skipped=False, created=False)
 
-    replace_table(df, table, parts, fmt, compression, cluster_partitions)
+    replace_table(df, table, parts, fmt, compression, cluster_partitions, written)
     return WriteOutcome(table, m, skipped=False, created=False)
 
 
@@ -139,27 +147,40 @@ def replace_table(
     fmt: str = "parquet",
     compression: str | None = "snappy",
     cluster_partitions: bool = True,
+    written: Observation | None = None,
 ) -> None:
     """Replace an existing table through a staging table and a rename.
 
-    All reading and writing happens into the staging table; the old table is only
-    dropped after that commit, so a failing source leaves it untouched.
+    All reading and writing happens into the staging table, so a failing source leaves
+    the old table untouched. It is renamed aside, dropped only when the new one is in
+    its place, and put back if that fails.
     """
     spark = df.sparkSession
     db, name = split_table(table)
     staging = f"{db + '.' if db else ''}{name}__staging_{uuid.uuid4().hex[:10]}"
     try:
-        _writer(df, partition_by, fmt, compression, cluster_partitions).mode("errorifexists").saveAsTable(staging)
+        _writer(df, partition_by, fmt, compression, cluster_partitions, written).mode("errorifexists").saveAsTable(staging)
     except Exception:
         if table_exists(spark, staging):
             spark.sql(f"DROP TABLE {quote_table(staging)}")
         raise
-    spark.sql(f"DROP TABLE {quote_table(table)}")
-    spark.sql(f"ALTER TABLE {quote_table(staging)} RENAME TO {quote_table(table)}")
-    if partition_by:
-        # Renaming moves the files; re-register partition locations from storage.
-        spark.catalog.recoverPartitions(table)
-    spark.catalog.refreshTable(table)
+    replaced = f"{table}__replaced_{uuid.uuid4().hex[:10]}"
+    rename_table(spark, table, replaced)
+    try:
+        rename_table(spark, staging, table)
+    except Exception:
+        rename_table(spark, replaced, table)
+        spark.sql(f"DROP TABLE {quote_table(staging)}")
+        raise
+    spark.sql(f"DROP TABLE {quote_table(replaced)}")
+
+
+def rename_table(spark: SparkSession, old: str, new: str) -> None:
+    """Rename a table and point its partitions to where the files went."""
+    spark.sql(f"ALTER TABLE {quote_table(old)} RENAME TO {quote_table(new)}")
+    if is_partitioned(spark, new):
+        spark.catalog.recoverPartitions(new)
+    spark.catalog.refreshTable(new)
 
 
 def align_by_name(df: DataFrame, target_columns: Sequence[str], case_sens: bool = False) -> DataFrame:
@@ -234,8 +255,12 @@ def recover_partitions(spark: SparkSession, table: str) -> None:
 
 
 def table_location(spark: SparkSession, table: str) -> str:
-    rows = spark.sql(f"DESCRIBE TABLE EXTENDED {quote_table(table)}").where("col_name = 'Location'").collect()
-    return rows[0][1]
+    return table_detail(spark, table, "Location")
+
+
+def table_detail(spark: SparkSession, table: str, name: str) -> str:
+    """One entry, such as ``Location`` or ``Provider``, of a table's description."""
+    return spark.sql(f"DESCRIBE TABLE EXTENDED {quote_table(table)}").where(F.col("col_name") == name).collect()[-1][1]
 
 
 # Entry points over a folder of tables -------------------------------------------------

@@ -11,6 +11,7 @@ included. Ties in time order are broken by the remaining columns.
 from __future__ import annotations
 
 import getpass
+import logging
 from datetime import date
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -22,6 +23,8 @@ from ferrylane.operators.ordering import broadcast_if_small, ordered_positions,
 from ferrylane.operators.writes import insert_into, quote_table, split_table
 from ferrylane.session import read_table, scratch_database
 
+log = logging.getLogger(__name__)
+
 AUDIT_LOG = "transfer_audit_log"
 
 AUDIT_SCHEMA = StructType(
@@ -121,6 +124,7 @@ def audit_append(rows: DataFrame, table: str) -> bool:
         insert_into(rows.select(*AUDIT_COLUMNS), table)
         return True
     except Exception:
+        log.exception("audit rows could not be written to %s", table)
         return False
 
 

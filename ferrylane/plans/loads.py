@@ -20,8 +20,8 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import DateType, DecimalType, LongType, StringType, StructField, StructType, TimestampType
 
 from ferrylane.operators.ordering import broadcast_if_small
-from ferrylane.operators.writes import insert_into, table_exists, write_table
-from ferrylane.session import read_table, scratch_database, table_path
+from ferrylane.operators.writes import insert_into, quote_table, table_exists, write_table
+from ferrylane.session import read_table, scratch_database, table_path, unique_name
 from ferrylane.sources.slices import TRANSACTIONS
 
 # The declared layout of transaction files.
@@ -42,6 +42,10 @@ TRANSACTION_FILE_SCHEMA = StructType(
 REQUIRED_TRANSACTION_COLUMNS = ("transaction_id", "customer_id", "amount", "transaction_date")
 
 
+#: Table property that holds the number of buckets of a keyed target.
+BUCKETS_PROPERTY = "ferrylane.upsert.buckets"
+
+
 class FileSchemaError(ValueError):
     """Files whose schema differs from the declared one."""
 
@@ -109,22 +113,34 @@ def create_upsert_target(df: DataFrame, target: str, key: str, buckets: int = 64
         return
     empty = df.limit(0).withColumn("_bucket", _bucket(key, buckets))
     empty.write.format("parquet").partitionBy("_bucket").saveAsTable(target)
+    df.sparkSession.sql(f"ALTER TABLE {quote_table(target)} SET TBLPROPERTIES ('{BUCKETS_PROPERTY}' = '{buckets}')")
+
 
+def bucket_count(spark: SparkSession, target: str) -> int:
+    """The bucket count a keyed target was created with."""
+    found = spark.sql(f"SHOW TBLPROPERTIES {quote_table(target)}").where(F.col("key") == BUCKETS_PROPERTY).first()
+    if found is None:
+        raise ValueError(f"{target} was not made by create_upsert_target: it has no property {BUCKETS_PROPERTY}")
+    return int(found["value"])
 
-def upsert_latest(batch: DataFrame, target: str, key: str, version: str, buckets: int = 64) -> None:
+
+def upsert_latest(batch: DataFrame, target: str, key: str, version: str) -> None:
     """Merge ``batch`` into ``target`` so it holds each key's row with the greatest ``version``.
 
     Exact repeats collapse; among differing rows with the same greatest version
     the greatest whole row wins, so the result does not depend on batching and a
     rerun changes nothing. Only the buckets the batch touches are read and
-    rewritten; the merged rows are checkpointed first, so the rewrite does not
+    rewritten; the merged rows go to a staging table first, so the rewrite does not
     read the partitions it replaces.
     """
     spark = batch.sparkSession
+    buckets = bucket_count(spark, target)
     cols = [c for c in spark.table(target).columns if c != "_bucket"]
     incoming = batch.select(*cols).withColumn("_bucket", _bucket(key, buckets))
-    touched = broadcast_if_small(incoming.select("_bucket").distinct(), buckets)
-    current = spark.table(target).join(touched, "_bucket", "left_semi")
+    touched = [r["_bucket"] for r in incoming.select("_bucket").distinct().collect()]  # at most one per bucket
+    if not touched:
+        return
+    current = spark.table(target).where(F.col("_bucket").isin(touched))
     others = [c for c in cols if c not in (key, version)]
     latest = (
         incoming.unionByName(current)
@@ -132,9 +148,13 @@ def upsert_latest(batch: DataFrame, target: str, key: str, version: str, buckets
         .agg(F.max(F.struct(version, *others)).alias("_row"))
         .select("_bucket", key, *[F.col(f"_row.{c}").alias(c) for c in [version, *others]])
         .select(*cols, "_bucket")
-        .checkpoint(eager=True)
     )
-    insert_into(latest, target, overwrite=True)
+    staging = f"{target}_{unique_name('merge')}"
+    latest.write.format("parquet").saveAsTable(staging)
+    try:
+        insert_into(spark.table(staging), target, overwrite=True)
+    finally:
+        spark.sql(f"DROP TABLE {quote_table(staging)}")
 
 
 # Entry points over a folder of tables -------------------------------------------------

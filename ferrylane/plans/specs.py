@@ -23,7 +23,7 @@ from pyspark.sql.window import Window
 
 from ferrylane.functions.columns import WRITE_MODES, blank_to_null, normalized_mode
 from ferrylane.session import read_table, session_settings
-from ferrylane.spec import clean_filter
+from ferrylane.spec import SpecError, clean_filter
 
 INTEGRAL_TYPE_NAMES = ("tinyint", "smallint", "int", "integer", "bigint", "byte", "short", "long")
 
@@ -290,8 +290,8 @@ def partition_column_cardinality(spark: SparkSession, specs: DataFrame, sources:
             cond = clean_filter(r["filter_condition"])
             try:
                 filtered = df if cond is None else df.where(cond)
-            except AnalysisException:
-                continue
+            except AnalysisException as e:
+                raise SpecError(f"spec {r['spec_id']}: the filter {cond!r} does not fit {r['source_table']}") from e
             aggs = []
             for p in dict.fromkeys(parts):
                 c = F.col(by_key[p.lower()])

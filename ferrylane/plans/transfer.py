@@ -15,6 +15,7 @@ best effort and reported through ``audited``.
 
 from __future__ import annotations
 
+import logging
 import traceback
 import uuid
 from collections.abc import Callable, Mapping, Sequence
@@ -43,6 +44,8 @@ from ferrylane.sources.jdbc import JdbcSource, auto_split_scan
 from ferrylane.sources.slices import REGION_B_COLUMNS, REGION_B_FILTER, TRANSACTIONS, read_slice
 from ferrylane.spec import Endpoint, SpecError, TableSpec, check_mode, clean_filter, is_all_columns, parse_column_list
 
+log = logging.getLogger(__name__)
+
 RESULT_SCHEMA = StructType(
     [
         StructField("job_id", StringType()),
@@ -110,7 +113,9 @@ def read_source(
     """
     if endpoint.kind == "jdbc":
         props = dict(endpoint.options)
-        source = JdbcSource(endpoint.url, props, fetch_size=batch_size or 10_000)
+        if endpoint.kerberos_enabled:
+            props |= {k: v for k, v in (("principal", endpoint.principal), ("keytab", endpoint.keytab)) if v}
+        source = JdbcSource(endpoint.url, props, batch_size or 10_000, endpoint.hive_dialect_ready)
         full = f"{endpoint.database}.{table}" if endpoint.database else table
         try:
             return auto_split_scan(spark, source, full, columns, condition, parallelism, split_column)
@@ -136,7 +141,8 @@ def source_schema(spark: SparkSession, endpoint: Endpoint, table: str):
     """Schema of a source table, or None when it cannot be found (no rows are read)."""
     try:
         return read_source(spark, endpoint, table).schema
-    except Exception:
+    except Exception as e:
+        log.warning("no schema for source %s at %s: %s", table, endpoint.name, e)
         return None
 
 
@@ -236,8 +242,7 @@ def load_counted(
     read_obs = Observation(f"read_{uuid.uuid4().hex[:8]}")
     written_obs = Observation(f"written_{uuid.uuid4().hex[:8]}")
     counted = df.observe(read_obs, F.count(F.lit(1)).alias("rows"))
-    counted = counted.select("*").observe(written_obs, F.count(F.lit(1)).alias("rows"))
-    outcome = write_table(counted, target, mode, partition_by, fmt)
+    outcome = write_table(counted, target, mode, partition_by, fmt, written=written_obs)
     if outcome.skipped:
         return 0, 0, True
     return int(read_obs.get["rows"]), int(written_obs.get["rows"]), False
@@ -260,6 +265,9 @@ def run_spec(
         src_ep = endpoints[clean.source_endpoint]
         tgt_ep = endpoints[clean.target_endpoint]
         target = f"{tgt_ep.database}.{clean.target_table}" if tgt_ep.database else clean.target_table
+        exists = table_exists(spark, target)
+        # what will be skipped or refused needs no split, and so no query for the key's bounds
+        idle = exists and clean.write_mode in ("ignore", "errorifexists")
         settings = {"spark.sql.session.timeZone": time_zone} if time_zone else {}
         with session_settings(spark, settings):
             df = read_source(
@@ -268,11 +276,10 @@ def run_spec(
                 clean.source_table,
                 None if clean.all_columns else clean.columns,
                 clean.filter_condition,
-                clean.parallelism,
+                1 if idle else clean.parallelism,
                 clean.split_column,
                 clean.batch_size,
             )
-        exists = table_exists(spark, target)
         gate = compare_columns(
             df.columns, spark.table(target).columns if exists else None, clean.write_mode, case_sensitive(spark)
         )
@@ -349,6 +356,7 @@ def transfer_job(
         try:
             audit_init(spark, audit_table)
         except Exception:
+            log.exception("audit table %s cannot be prepared; the job runs without it", audit_table)
             audit_table = None
     rows = []
     for i, spec in enumerate(ordered):

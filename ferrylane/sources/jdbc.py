@@ -1,8 +1,8 @@
 """Reading a table from a JDBC database, on one connection or split across tasks.
 
-The column list and filter go into the database's own query,
-``(SELECT <columns> FROM <table> WHERE <filter>) src_q``, so only the selected
-columns of the matching rows cross the network. Three ways to read it:
+The filter goes into the database's own query, and Spark asks that query only for
+the columns it needs: the selected ones and those that the filter uses. Three ways
+to read it:
 
 * :func:`jdbc_scan`: one connection, one task.
 * :func:`jdbc_range_scan`: one task per range of a numeric key. The bounds only
@@ -15,15 +15,17 @@ columns of the matching rows cross the network. Three ways to read it:
 asks the database for its bounds, and splits on it.
 
 Filters are trusted SQL in the database's dialect. Some databases compare strings
-with PAD SPACE semantics (``'B ' = 'B'``); when the filter only uses kept columns
-and also parses as Spark SQL, it is applied again on the Spark side so that the
-result follows Spark's exact string comparison.
+with PAD SPACE semantics (``'B ' = 'B'``); a filter that also parses as Spark SQL is
+applied again on the Spark side, so that the result follows Spark's exact string
+comparison whatever columns are selected.
 """
 
 from __future__ import annotations
 
+import logging
 from collections.abc import Mapping, Sequence
 from dataclasses import dataclass, field
+from datetime import date
 
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
@@ -31,6 +33,8 @@ from pyspark.sql.types import ByteType, IntegerType, LongType, ShortType, Struct
 
 from ferrylane.spec import SpecError, clean_filter, is_all_columns
 
+log = logging.getLogger(__name__)
+
 INTEGRAL_TYPES = (ByteType, ShortType, IntegerType, LongType)
 
 
@@ -61,40 +65,47 @@ class JdbcSource:
         return props
 
 
-def source_query(table: str, columns: Sequence[str] | None, condition: str | None) -> str:
-    """The derived table the database runs: selected columns of the filtered rows."""
-    select_list = "*" if is_all_columns(columns) else ", ".join(c.strip() for c in columns)
+def source_query(table: str, condition: str | None) -> str:
+    """The derived table the database runs: the filtered rows. Spark asks it only for the columns in use."""
     cond = clean_filter(condition)
     where = f" WHERE {cond}" if cond else ""
-    return f"(SELECT {select_list} FROM {table}{where}) src_q"
-
-
-def _respell(df: DataFrame, columns: Sequence[str] | None) -> DataFrame:
-    """Name result columns as the caller listed them (databases may upper-case labels)."""
-    if is_all_columns(columns):
-        return df.toDF(*[c.lower() if c.isupper() else c for c in df.columns])
-    wanted = {c.strip().lower(): c.strip() for c in columns}
-    return df.toDF(*[wanted.get(c.lower(), c) for c in df.columns])
+    return f"(SELECT * FROM {table}{where}) src_q"
 
 
-def _recheck(df: DataFrame, condition: str | None, exact: bool) -> DataFrame:
+def _finish(df: DataFrame, columns: Sequence[str] | None, condition: str | None, exact: bool) -> DataFrame:
+    """Apply the filter again by Spark's rules, then keep ``columns``, named as the caller listed them."""
+    df = df.toDF(*[c.lower() if c.isupper() else c for c in df.columns])  # databases may upper-case labels
     cond = clean_filter(condition)
-    if not exact or cond is None:
-        return df
-    try:
-        return df.where(cond)
-    except AnalysisException:
-        # The filter uses columns that were not kept, or source-only syntax.
+    if exact and cond:
+        try:
+            df = df.where(cond)
+        except AnalysisException:
+            log.warning("the filter %r is not Spark SQL; only the database applies it", cond)
+    if is_all_columns(columns):
         return df
+    by_key = {c.lower(): c for c in df.columns}
+    names = [c.strip() for c in columns]
+    if missing := [c for c in names if c.lower() not in by_key]:
+        raise SpecError(f"columns not in the source: {', '.join(missing)}")
+    return df.select(*[df[by_key[c.lower()]].alias(c) for c in names])
 
 
-def _read(spark: SparkSession, source: JdbcSource, query: str, exact_filter: bool = False, **kwargs) -> DataFrame:
+def _read(
+    spark: SparkSession,
+    source: JdbcSource,
+    query: str,
+    exact_filter: bool = False,
+    predicates: Sequence[str] = (),
+    **options,
+) -> DataFrame:
     props = source.connection_properties()
     if exact_filter:
         # Keep the Spark-side recheck in Spark: a pushed-down copy would run with
         # the database's comparison rules again.
         props["pushDownPredicate"] = "false"
-    return spark.read.jdbc(source.url.strip(), query, properties=props, **kwargs)
+    if predicates:
+        return spark.read.jdbc(source.url.strip(), query, predicates=list(predicates), properties=props)
+    return spark.read.format("jdbc").options(**props, **options).options(url=source.url.strip(), dbtable=query).load()
 
 
 def jdbc_scan(
@@ -107,8 +118,12 @@ def jdbc_scan(
     exact_filter: bool = True,
 ) -> DataFrame:
     """Read the filtered, projected table on a single connection (one task)."""
-    df = _read(spark, source, source_query(table, columns, condition), exact_filter)
-    return _recheck(_respell(df, columns), condition, exact_filter)
+    df = _read(spark, source, source_query(table, condition), exact_filter)
+    return _finish(df, columns, condition, exact_filter)
+
+
+def _bound(value: int | date) -> str:
+    return str(value) if isinstance(value, date) else str(int(value))
 
 
 def jdbc_range_scan(
@@ -118,14 +133,15 @@ def jdbc_range_scan(
     columns: Sequence[str] | None,
     condition: str | None,
     split_column: str,
-    lower_bound: int,
-    upper_bound: int,
+    lower_bound: int | date,
+    upper_bound: int | date,
     num_partitions: int,
     *,
     exact_filter: bool = True,
 ) -> DataFrame:
-    """Read in parallel, one task per range of ``split_column``.
+    """Read in parallel, one task per range of ``split_column``, a number, date or timestamp.
 
+    The key need not be among ``columns``.
     Lower bound above upper bound is an error; equal bounds give one split.
     """
     if lower_bound > upper_bound:
@@ -133,14 +149,14 @@ def jdbc_range_scan(
     df = _read(
         spark,
         source,
-        source_query(table, columns, condition),
+        source_query(table, condition),
         exact_filter,
-        column=split_column,
-        lowerBound=int(lower_bound),
-        upperBound=int(upper_bound),
+        partitionColumn=split_column,
+        lowerBound=_bound(lower_bound),
+        upperBound=_bound(upper_bound),
         numPartitions=max(int(num_partitions), 1),
     )
-    return _recheck(_respell(df, columns), condition, exact_filter)
+    return _finish(df, columns, condition, exact_filter)
 
 
 def jdbc_predicate_scan(
@@ -155,18 +171,18 @@ def jdbc_predicate_scan(
 ) -> DataFrame:
     """Read in parallel, one task per predicate, each on top of the base filter.
 
-    Predicates see only the selected columns. They are not checked for overlap or
+    Predicates may use any column of the table. They are not checked for overlap or
     coverage (see :func:`ferrylane.operators.splits.predicate_split_coverage`).
     """
     if not predicates:
         raise ValueError("a predicate split needs at least one predicate")
-    df = _read(spark, source, source_query(table, columns, condition), exact_filter, predicates=list(predicates))
-    return _recheck(_respell(df, columns), condition, exact_filter)
+    df = _read(spark, source, source_query(table, condition), exact_filter, predicates)
+    return _finish(df, columns, condition, exact_filter)
 
 
 def jdbc_key_bounds(
     spark: SparkSession, source: JdbcSource, table: str, key: str, condition: str | None
-) -> tuple[int | None, int | None]:
+) -> tuple[int | date | None, int | date | None]:
     """Least and greatest key over the filtered table, computed by the database."""
     cond = clean_filter(condition)
     where = f" WHERE {cond}" if cond else ""
@@ -175,6 +191,13 @@ def jdbc_key_bounds(
     return (row[0], row[1]) if row is not None else (None, None)
 
 
+def jdbc_row_count(spark: SparkSession, source: JdbcSource, table: str, condition: str | None = None) -> int:
+    """Rows that pass the filter, counted by the database with its own rules of comparison."""
+    cond = clean_filter(condition)
+    where = f" WHERE {cond}" if cond else ""
+    return int(_read(spark, source, f"(SELECT COUNT(*) AS row_count FROM {table}{where}) count_q").first()[0])
+
+
 def choose_split_column(fields: Sequence[tuple[str, str]]) -> str | None:
     """Pick a split key from ``(name, type)`` pairs of integral columns, in order.
 
@@ -219,7 +242,7 @@ def auto_split_scan(
         return jdbc_scan(spark, source, table, columns, condition, exact_filter=exact_filter)
     key = (split_column or "").strip() or None
     if key is None:
-        probe = _respell(_read(spark, source, source_query(table, columns, condition)), columns)
+        probe = _finish(_read(spark, source, source_query(table, condition)), columns, None, False)
         key = choose_split_column(integral_fields(probe.schema))
     if key is None:
         return jdbc_scan(spark, source, table, columns, condition, exact_filter=exact_filter)
@@ -227,5 +250,5 @@ def auto_split_scan(
     if lo is None or hi is None:
         return jdbc_scan(spark, source, table, columns, condition, exact_filter=exact_filter)
     return jdbc_range_scan(
-        spark, source, table, columns, condition, key, int(lo), int(hi), parallelism, exact_filter=exact_filter
+        spark, source, table, columns, condition, key, lo, hi, parallelism, exact_filter=exact_filter
     )

@@ -62,7 +62,8 @@ class Endpoint:
 
     ``kind`` is ``jdbc`` (a database behind ``url``), ``files`` (Parquet files
     named ``<table>.parquet`` under ``path``) or ``catalog`` (tables of the
-    session catalog in ``database``).
+    session catalog in ``database``). ``hive_dialect_ready`` says that the deployment
+    has a JDBC dialect for ``jdbc:hive2:`` URLs.
     """
 
     name: str
@@ -74,6 +75,7 @@ class Endpoint:
     principal: str | None = None
     keytab: str | None = None
     options: Mapping[str, str] = field(default_factory=dict)
+    hive_dialect_ready: bool = False
 
     def __post_init__(self) -> None:
         if self.kind not in ("jdbc", "files", "catalog"):

@@ -25,6 +25,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.types import StructType
 
+from ferrylane.functions.columns import utc_date
 from ferrylane.session import read_table, scratch_path
 from ferrylane.sources.slices import REGION_B_FILTER, TRANSACTIONS, read_slice
 
@@ -109,7 +110,7 @@ def daily_counts_with_lateness(
         .withWatermark("_event", f"{lateness_days} days")
         .groupBy(F.window("_event", "1 day"))
         .agg(F.count(F.lit(1)).cast("bigint").alias("row_count"))
-        .select(F.to_date(F.col("window.start")).alias(day_column), "row_count")
+        .select(utc_date("window.start").alias(day_column), "row_count")
     )
     return (
         counts.writeStream.format("parquet")
@@ -123,9 +124,9 @@ def daily_counts_with_lateness(
 # Entry points over a folder of tables -------------------------------------------------
 
 def _table_stream(spark: SparkSession, folder: str, name: str) -> DataFrame:
-    """The stored table ``name`` of ``folder`` read as a stream of its file."""
+    """The stored table ``name`` of ``folder``, one file or a folder of files, read as a stream."""
     schema = read_table(spark, folder, name).schema
-    return file_stream(spark, folder, schema, file_pattern=f"{name}.parquet")
+    return file_stream(spark, f"{folder.rstrip('/')}/{{{name}.parquet}}", schema)  # as a pattern, the path may be a file
 
 
 STREAMED_COLUMNS = ("customer_id", "transaction_id", "amount", "transaction_date", "region", "loaded_at")

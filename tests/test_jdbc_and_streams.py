@@ -49,6 +49,34 @@ def test_exact_string_comparison_survives_pad_space_databases(spark, derby):
     assert as_rows(jdbc.jdbc_scan(spark, src, "T", ["k", "p"], "p = 'c'")) == [(1000, "c")]
 
 
+def test_a_filter_returns_the_same_rows_whatever_is_selected(spark, derby):
+    src, _ = derby
+    reads = [
+        jdbc.jdbc_scan(spark, src, "T", ["v"], "p = 'c'"),
+        jdbc.jdbc_range_scan(spark, src, "T", ["v"], "p = 'c'", "k", 0, 1000, 3),
+        jdbc.jdbc_predicate_scan(spark, src, "T", ["v"], "p = 'c'", ["k < 500", "k >= 500"]),
+        jdbc.auto_split_scan(spark, src, "T", ["v"], "p = 'c'", 3, "k"),
+    ]
+    assert [as_rows(df) for df in reads] == [[("sparse",)]] * 4
+    assert jdbc.jdbc_row_count(spark, src, "T", "k > 1") == 4
+
+
+def test_reads_split_on_dates_and_timestamps(spark):
+    url = f"jdbc:derby:memory:d{uuid.uuid4().hex[:8]}"
+    conn = spark.sparkContext._jvm.java.sql.DriverManager.getConnection(f"{url};create=true")
+    try:
+        st = conn.createStatement()
+        st.execute("CREATE TABLE D (N INT, DAY_ DATE, AT_ TIMESTAMP)")
+        for n in range(1, 10):
+            st.execute(f"INSERT INTO D VALUES ({n}, '2024-01-0{n}', '2024-01-0{n} 12:00:00')")
+    finally:
+        conn.close()
+    src = jdbc.JdbcSource(url, {"driver": DRIVER})
+    for key in ("day_", "at_"):
+        df = jdbc.auto_split_scan(spark, src, "D", ["n"], None, 3, key)
+        assert df.rdd.getNumPartitions() == 3 and as_rows(df) == [(n,) for n in range(1, 10)]
+
+
 @pytest.mark.parametrize("bounds,splits", [((1, 2), 4), ((-100, 5000), 3), ((3, 3), 5), ((0, 1000), 20)])
 def test_range_splits_equal_the_single_read_whatever_the_bounds(spark, derby, bounds, splits):
     src, _ = derby
@@ -128,3 +156,22 @@ def test_daily_counts_close_days_after_the_lateness_allowance(spark):
     got = {r.day: r.row_count for r in spark.read.parquet(out).collect()}
     # The latest day seen is Jan 10, so days up to Jan 7 are closed and emitted.
     assert got and all(v == 10 for v in got.values()) and max(got) <= dt.date(2024, 1, 8)
+
+
+def test_a_stored_table_streams_alike_as_one_file_and_as_a_folder(spark, small_dir):
+    from ferrylane.session import read_table
+
+    folder = scratch_path(spark, "tables")
+    read_table(spark, small_dir, "transfer_audit_log").repartition(3).write.parquet(f"{folder}/transfer_audit_log.parquet")
+    read_table(spark, small_dir, "customer_transactions").repartition(3).write.parquet(f"{folder}/customer_transactions.parquet")
+    for query in (streams.streaming_audit_stats_at, streams.streaming_incremental_transfer_at, streams.streaming_late_window_counts_at):
+        one, several = as_rows(query(spark, small_dir)), as_rows(query(spark, folder))
+        assert one and one == several
+
+
+def test_day_counts_do_not_depend_on_the_session_time_zone(spark, small_dir):
+    from ferrylane.session import session_settings
+
+    here = as_rows(streams.streaming_late_window_counts_at(spark, small_dir))
+    with session_settings(spark, {"spark.sql.session.timeZone": "America/New_York"}):
+        assert as_rows(streams.streaming_late_window_counts_at(spark, small_dir)) == here

@@ -29,10 +29,10 @@ def test_upsert_keeps_latest_version_whatever_the_batching(spark):
     one, two = f"{db}.one_batch", f"{db}.two_batches"
     for t in (one, two):
         loads.create_upsert_target(everything, t, "customer_id", buckets=4)
-    loads.upsert_latest(everything, one, "customer_id", "updated_at", buckets=4)
-    loads.upsert_latest(spark.createDataFrame(versions[3:], PROFILE), two, "customer_id", "updated_at", buckets=4)
-    loads.upsert_latest(spark.createDataFrame(versions[:3], PROFILE), two, "customer_id", "updated_at", buckets=4)
-    loads.upsert_latest(everything, two, "customer_id", "updated_at", buckets=4)
+    loads.upsert_latest(everything, one, "customer_id", "updated_at")
+    loads.upsert_latest(spark.createDataFrame(versions[3:], PROFILE), two, "customer_id", "updated_at")
+    loads.upsert_latest(spark.createDataFrame(versions[:3], PROFILE), two, "customer_id", "updated_at")
+    loads.upsert_latest(everything, two, "customer_id", "updated_at")
     want = sorted([(1, "A@x ", ts(3)), (2, "b@x", ts(2)), (3, None, ts(1))], key=repr)
     for t in (one, two):
         got = sorted((tuple(r) for r in spark.table(t).drop("_bucket").collect()), key=repr)
@@ -132,3 +132,19 @@ def test_resume_plan_keeps_successes_and_reruns_the_rest(spark):
     )
     plan = {(r.seq): (r.action, r.last_attempt_id) for r in recovery.resume_plan(specs, runs).collect()}
     assert plan == {1: ("kept", 1), 2: ("rerun", 3), 3: ("rerun", None)}
+
+
+def test_merges_use_the_bucket_count_of_the_table_and_read_touched_buckets_only(spark):
+    db = scratch_database(spark, "merge")
+    target = f"{db}.profiles"
+    rows = spark.range(50).selectExpr("id AS customer_id", "'v' AS name", "1 AS version")
+    loads.create_upsert_target(rows, target, "customer_id", buckets=4)
+    for version in (1, 2):
+        loads.upsert_latest(rows.selectExpr("customer_id", "name", f"{version} AS version"), target, "customer_id", "version")
+    untouched = set(spark.table(target).where("customer_id <> 7").inputFiles())
+    loads.upsert_latest(rows.where("customer_id = 7").selectExpr("customer_id", "name", "3 AS version"), target, "customer_id", "version")
+    merged = spark.table(target)
+    assert merged.count() == merged.select("customer_id").distinct().count() == 50
+    assert merged.where("version = 3").count() == 1
+    assert len(untouched & set(merged.inputFiles())) >= 3
+    assert [t.name for t in spark.catalog.listTables(db)] == ["profiles"]

@@ -168,3 +168,31 @@ def test_orc_format_round_trips_nested_values(spark, db):
     assert all(f.endswith(".orc") for f in spark.table(t).inputFiles())
     assert all("snappy" in f for f in spark.table(t).inputFiles())
     assert sorted(spark.table(t).collect()) == sorted(df.collect())
+
+
+def test_a_failing_rename_keeps_the_old_table(spark, monkeypatch):
+    db = scratch_database(spark, "swap")
+    table = f"{db}.t"
+    writes.write_table(spark.range(3).selectExpr("id", "id % 2 AS part"), table, "overwrite", ["part"])
+    rename = writes.rename_table
+
+    def fail_on_staging(session, old, new):
+        if "__staging_" in old:
+            raise RuntimeError("the catalog is away")
+        rename(session, old, new)
+
+    monkeypatch.setattr(writes, "rename_table", fail_on_staging)
+    with pytest.raises(RuntimeError, match="the catalog is away"):
+        writes.write_table(spark.range(9).selectExpr("id", "id % 2 AS part"), table, "overwrite", ["part"])
+    assert spark.table(table).count() == 3
+    assert [t.name for t in spark.catalog.listTables(db)] == ["t"]
+    monkeypatch.undo()
+    writes.write_table(spark.range(9).selectExpr("id", "id % 2 AS part"), table, "overwrite", ["part"])
+    assert spark.table(table).count() == 9
+
+
+def test_an_append_keeps_the_format_of_the_target(spark):
+    table = f"{scratch_database(spark, 'orc')}.t"
+    writes.write_table(spark.range(3), table, "overwrite", fmt="orc")
+    writes.write_table(spark.range(2), table, "append")
+    assert spark.table(table).count() == 5
