@@ -1,7 +1,7 @@
 """Reading a table from a JDBC database, on one connection or split across tasks.
 
 The filter goes into the database's own query, and Spark asks that query only for
-the columns it needs: the selected ones and those that the filter uses. Three ways
+the columns it needs: the selected ones and those that the filter uses. Four ways
 to read it:
 
 * :func:`jdbc_scan`: one connection, one task.
@@ -10,6 +10,8 @@ to read it:
   first, so no row is lost or read twice whatever the bounds.
 * :func:`jdbc_predicate_scan`: one task per caller-given predicate; rows matching
   two predicates are read twice and rows matching none are lost.
+* :func:`jdbc_balanced_scan`: one task per range of a skewed key, with nearly equal
+  row counts.
 
 :func:`auto_split_scan` picks a key by name among the integral selected columns,
 asks the database for its bounds, and splits on it.
@@ -31,6 +33,7 @@ from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import ByteType, IntegerType, LongType, ShortType, StructType
 
+from ferrylane.operators.splits import balanced_cuts, even_width_cuts, range_predicates
 from ferrylane.spec import SpecError, clean_filter, is_all_columns
 
 log = logging.getLogger(__name__)
@@ -198,6 +201,32 @@ def jdbc_row_count(spark: SparkSession, source: JdbcSource, table: str, conditio
     return int(_read(spark, source, f"(SELECT COUNT(*) AS row_count FROM {table}{where}) count_q").first()[0])
 
 
+def jdbc_balanced_scan(
+    spark: SparkSession,
+    source: JdbcSource,
+    table: str,
+    columns: Sequence[str] | None,
+    condition: str | None,
+    split_column: str,
+    num_splits: int,
+    *,
+    exact_filter: bool = True,
+) -> DataFrame:
+    """Read in parallel, one task per range of a skewed whole-number key, with nearly equal row counts.
+
+    The ranges come from a first read of the key, in parallel by equal widths. The key
+    and the filter's columns need not be among ``columns``.
+    """
+    lower, upper = jdbc_key_bounds(spark, source, table, split_column, condition)
+    if lower is None:
+        return jdbc_scan(spark, source, table, columns, condition, exact_filter=exact_filter)
+    even = range_predicates(split_column, even_width_cuts(int(lower), int(upper), num_splits))
+    keys = jdbc_predicate_scan(spark, source, table, [split_column], condition, even, exact_filter=exact_filter)
+    cuts = balanced_cuts(keys, split_column, num_splits)
+    ranges = range_predicates(split_column, cuts)
+    return jdbc_predicate_scan(spark, source, table, columns, condition, ranges, exact_filter=exact_filter)
+
+
 def choose_split_column(fields: Sequence[tuple[str, str]]) -> str | None:
     """Pick a split key from ``(name, type)`` pairs of integral columns, in order.
 

@@ -56,8 +56,17 @@ def test_a_filter_returns_the_same_rows_whatever_is_selected(spark, derby):
         jdbc.jdbc_range_scan(spark, src, "T", ["v"], "p = 'c'", "k", 0, 1000, 3),
         jdbc.jdbc_predicate_scan(spark, src, "T", ["v"], "p = 'c'", ["k < 500", "k >= 500"]),
         jdbc.auto_split_scan(spark, src, "T", ["v"], "p = 'c'", 3, "k"),
+        jdbc.jdbc_balanced_scan(spark, src, "T", ["v"], "p = 'c'", "k", 3),
     ]
-    assert [as_rows(df) for df in reads] == [[("sparse",)]] * 4
+    assert [as_rows(df) for df in reads] == [[("sparse",)]] * 5
+
+
+def test_a_balanced_read_returns_every_row_once_in_one_task_per_range(spark, derby):
+    src, data = derby
+    df = jdbc.jdbc_balanced_scan(spark, src, "T", ["k", "v"], None, "k", 3)
+    assert df.rdd.getNumPartitions() == 3
+    assert as_rows(df) == sorted(((k, v) for k, v, _ in data), key=repr)
+    assert jdbc.jdbc_balanced_scan(spark, src, "T", ["v"], "p = 'none'", "k", 3).count() == 0
     assert jdbc.jdbc_row_count(spark, src, "T", "k > 1") == 4
 
 
