@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ferrylane.session import read_table
-from ferrylane.sources.slices import REGION_B_COLUMNS, REGION_B_FILTER, TRANSACTIONS, read_slice
+from ferrylane.sources.slices import REGION_B_COLUMNS, REGION_B_FILTER, TRANSACTIONS, filter_rows, read_slice
 
 
 def _tagged(source: DataFrame, target: DataFrame) -> DataFrame:
@@ -51,6 +51,20 @@ def partition_reconciliation(source: DataFrame, target: DataFrame, partition: st
     return agg.withColumn("matches", (F.col("source_only_rows") == 0) & (F.col("target_only_rows") == 0))
 
 
+def unmatched_customers(moved: DataFrame, profiles: DataFrame, profile_filter: str) -> DataFrame:
+    """Customers with ``moved`` transactions but no profile that passes ``profile_filter``.
+
+    Both sides shrink to one row per customer before they meet, so profile versions never
+    multiply counts. ``has_other_profile`` tells whether the filter alone hides the profile.
+    """
+    totals = moved.where("customer_id IS NOT NULL").groupBy("customer_id")
+    totals = totals.agg(F.count("*").alias("transaction_count"), F.sum("amount").alias("total_amount"))
+    passes = F.max(F.coalesce(F.expr(profile_filter), F.lit(False))).alias("passes")
+    joined = totals.join(profiles.groupBy("customer_id").agg(passes), "customer_id", "left")
+    found = joined.where(~F.coalesce("passes", F.lit(False)))
+    return found.select("customer_id", "transaction_count", "total_amount", F.col("passes").isNotNull().alias("has_other_profile"))
+
+
 # Entry points over a folder of tables -------------------------------------------------
 
 
@@ -109,3 +123,19 @@ SELECT transaction_date, CAST(sum(greatest(sn - tn, 0)) AS BIGINT) AS source_onl
        sum(greatest(sn - tn, 0)) = 0 AND sum(greatest(tn - sn, 0)) = 0 AS matches
 FROM j GROUP BY transaction_date
 """
+
+
+def unmatched_customers_at(spark: SparkSession, folder: str) -> DataFrame:
+    """Customers of the regional transfer whose profile the profile transfer leaves behind."""
+    moved = filter_rows(read_table(spark, folder, TRANSACTIONS), REGION_B_FILTER)
+    return unmatched_customers(moved, read_table(spark, folder, "customer_profiles"), "region = 'REGION_B'")
+
+
+UNMATCHED_CUSTOMERS_SQL = """
+SELECT customer_id, count(*) AS transaction_count, sum(amount) AS total_amount,
+       customer_id IN (SELECT customer_id FROM customer_profiles) AS has_other_profile
+FROM customer_transactions
+WHERE region = 'REGION_B' AND transaction_date >= DATE '2024-01-01' AND customer_id IS NOT NULL
+  AND customer_id NOT IN (SELECT customer_id FROM customer_profiles WHERE region = 'REGION_B')
+GROUP BY customer_id
+"""

@@ -20,7 +20,7 @@ from pyspark.sql.types import BooleanType, LongType, StringType, StructField, St
 
 from ferrylane.functions.columns import elapsed_ms, first_line_message, utc_date, utc_midnight
 from ferrylane.operators.ordering import broadcast_if_small, ordered_positions, top_k_positions
-from ferrylane.operators.writes import insert_into, quote_table, split_table
+from ferrylane.operators.writes import insert_into, quote_table, replace_table, split_table
 from ferrylane.session import read_table, scratch_database
 
 log = logging.getLogger(__name__)
@@ -339,6 +339,18 @@ def audit_run_reconciliation(runs: DataFrame, audit: DataFrame) -> DataFrame:
     return done.join(a, cond, "left_anti").select("attempt_id", "job_run_id", "job_id", "table_name", "ended_at")
 
 
+def repair_audit(spark: SparkSession, table: str, runs: DataFrame, specs: DataFrame) -> None:
+    """Add a row for every finished attempt of ``runs`` that left none, and drop repeated rows.
+
+    Added rows are logged at the attempt's end, by an unknown user. The repaired log is
+    written beside the old one and then takes its place. A second repair changes nothing.
+    """
+    log_rows = spark.table(table)
+    lost = runs.join(audit_run_reconciliation(runs, log_rows).select("attempt_id"), "attempt_id", "left_semi")
+    added = audit_rows(lost, specs, F.col("ended_at")).withColumn("executed_by", F.lit(None).cast("string"))
+    replace_table(log_rows.unionByName(added).distinct(), table)
+
+
 # Entry points over a folder of tables -------------------------------------------------
 
 # Reporting date of the stored history's entry points (the day after it ends).

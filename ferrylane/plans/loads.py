@@ -1,4 +1,4 @@
-"""Loads beyond a plain copy: validated file loads, partition refreshes and upserts.
+"""Loads beyond a plain copy: validated file loads, partition refreshes, upserts and histories.
 
 * :func:`validated_load` reads files with a declared schema, refuses files whose
   schema differs, sends rows with every required value to the target and the
@@ -9,16 +9,18 @@
 * :func:`upsert_latest` keeps one row per key, the latest version, in a target
   partitioned by a hash bucket of the key: a batch rewrites only the buckets its
   keys fall in, so the cost of a merge follows the batch, not the target.
+* :func:`merge_history` keeps every version, with its time span, in such a target.
 """
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import DateType, DecimalType, LongType, StringType, StructField, StructType, TimestampType
 
+from ferrylane.functions.columns import utc_midnight
 from ferrylane.operators.ordering import broadcast_if_small
 from ferrylane.operators.writes import insert_into, quote_table, table_exists, write_table
 from ferrylane.session import read_table, scratch_database, table_path, unique_name
@@ -124,39 +126,89 @@ def bucket_count(spark: SparkSession, target: str) -> int:
     return int(found["value"])
 
 
-def upsert_latest(batch: DataFrame, target: str, key: str, version: str) -> None:
-    """Merge ``batch`` into ``target`` so it holds each key's row with the greatest ``version``.
+def _merge_buckets(batch: DataFrame, target: str, key: str, combine: Callable[[DataFrame, DataFrame], DataFrame]) -> None:
+    """Replace the buckets that ``batch`` touches by ``combine(batch, their rows so far)``.
 
-    Exact repeats collapse; among differing rows with the same greatest version
-    the greatest whole row wins, so the result does not depend on batching and a
-    rerun changes nothing. Only the buckets the batch touches are read and
-    rewritten; the merged rows go to a staging table first, so the rewrite does not
-    read the partitions it replaces.
+    The combined rows go to a staging table first, so the rewrite does not read the
+    partitions it replaces.
     """
     spark = batch.sparkSession
-    buckets = bucket_count(spark, target)
-    cols = [c for c in spark.table(target).columns if c != "_bucket"]
-    incoming = batch.select(*cols).withColumn("_bucket", _bucket(key, buckets))
+    incoming = batch.withColumn("_bucket", _bucket(key, bucket_count(spark, target)))
     touched = [r["_bucket"] for r in incoming.select("_bucket").distinct().collect()]  # at most one per bucket
     if not touched:
         return
     current = spark.table(target).where(F.col("_bucket").isin(touched))
-    others = [c for c in cols if c not in (key, version)]
-    latest = (
-        incoming.unionByName(current)
-        .groupBy("_bucket", key)
-        .agg(F.max(F.struct(version, *others)).alias("_row"))
-        .select("_bucket", key, *[F.col(f"_row.{c}").alias(c) for c in [version, *others]])
-        .select(*cols, "_bucket")
-    )
     staging = f"{target}_{unique_name('merge')}"
-    latest.write.format("parquet").saveAsTable(staging)
+    combine(incoming, current).write.format("parquet").saveAsTable(staging)
     try:
         insert_into(spark.table(staging), target, overwrite=True)
     finally:
         spark.sql(f"DROP TABLE {quote_table(staging)}")
 
 
+def upsert_latest(batch: DataFrame, target: str, key: str, version: str) -> None:
+    """Merge ``batch`` into ``target`` so it holds each key's row with the greatest ``version``.
+
+    Exact repeats collapse; among differing rows with the same greatest version
+    the greatest whole row wins, so the result does not depend on batching and a
+    rerun changes nothing. Only the buckets the batch touches are read and rewritten.
+    """
+    cols = [c for c in batch.sparkSession.table(target).columns if c != "_bucket"]
+    others = [c for c in cols if c not in (key, version)]
+
+    def latest(incoming: DataFrame, current: DataFrame) -> DataFrame:
+        greatest = F.max(F.struct(version, *others)).alias("_row")
+        rows = incoming.unionByName(current).groupBy("_bucket", key).agg(greatest)
+        return rows.select(key, *[F.col(f"_row.{c}").alias(c) for c in (version, *others)], "_bucket")
+
+    _merge_buckets(batch.select(*cols), target, key, latest)
+
+
+def upsert_bucket_report(spark: SparkSession, target: str) -> DataFrame:
+    """``bucket, row_count, share`` for each bucket of a keyed target, empty ones included.
+
+    Uneven shares call for another key; large counts throughout for more buckets.
+    """
+    counts = spark.table(target).groupBy("_bucket").agg(F.count("*").alias("rows"))
+    every = spark.range(bucket_count(spark, target)).select(F.col("id").cast("int").alias("bucket"))
+    rows = F.coalesce("rows", F.lit(0))
+    total = F.sum("rows").over(Window.partitionBy())  # one row per bucket
+    joined = every.join(counts, F.col("bucket") == F.col("_bucket"), "left")
+    return joined.select("bucket", rows.alias("row_count"), F.coalesce(rows / total, F.lit(0.0)).alias("share"))
+
+
+def version_spans(versions: DataFrame, key: str, version: str) -> DataFrame:
+    """Each distinct row with the time span in which it was valid.
+
+    ``version`` becomes ``valid_from``. ``valid_to`` is the key's next later version
+    time, null for the last, which ``is_current`` marks. Rows of a key that share a time
+    share the span. Only keys and times are ordered, not whole rows.
+    """
+    rows = versions.distinct().withColumnRenamed(version, "valid_from")
+    following = F.lead("valid_from").over(Window.partitionBy(key).orderBy("valid_from"))
+    spans = rows.select(key, "valid_from").distinct().withColumn("valid_to", following)
+    return rows.join(spans, [key, "valid_from"]).withColumn("is_current", F.col("valid_to").isNull())
+
+
+def merge_history(batch: DataFrame, target: str, key: str, version: str) -> None:
+    """Add ``batch`` to the history table ``target``, made by :func:`create_history_target`.
+
+    Late versions get their own span and shorten the one before; known rows change
+    nothing. ``key`` and ``version`` are never null. Only touched buckets are rewritten.
+    """
+
+    def combine(incoming: DataFrame, current: DataFrame) -> DataFrame:
+        known = current.drop("valid_to", "is_current").withColumnRenamed("valid_from", version)
+        return version_spans(incoming.unionByName(known), key, version)
+
+    _merge_buckets(batch, target, key, combine)
+
+
+def create_history_target(df: DataFrame, target: str, key: str, version: str, buckets: int = 64) -> None:
+    """An empty history table for rows like those of ``df``."""
+    create_upsert_target(version_spans(df.limit(0), key, version), target, key, buckets)
+
+
 # Entry points over a folder of tables -------------------------------------------------
 
 
@@ -189,6 +241,36 @@ def profile_upsert_job_at(spark: SparkSession, folder: str) -> DataFrame:
     return spark.table(target).drop("_bucket")
 
 
+def upsert_bucket_report_at(spark: SparkSession, folder: str) -> DataFrame:
+    """How customer profiles spread over the buckets of a keyed target."""
+    target = f"{scratch_database(spark, 'buckets')}.customer_profiles"
+    profiles = read_table(spark, folder, "customer_profiles")
+    create_upsert_target(profiles, target, "customer_id")
+    upsert_latest(profiles, target, "customer_id", "updated_at")
+    return upsert_bucket_report(spark, target)
+
+
+def profile_history_job_at(spark: SparkSession, folder: str) -> DataFrame:
+    """Every version of each customer profile, merged in two batches, the later versions first."""
+    target = f"{scratch_database(spark, 'history')}.customer_profiles"
+    profiles = read_table(spark, folder, "customer_profiles")
+    create_history_target(profiles, target, "customer_id", "updated_at")
+    early = F.col("updated_at") < utc_midnight("2024-05-01")
+    merge_history(profiles.where(~early), target, "customer_id", "updated_at")
+    merge_history(profiles.where(early), target, "customer_id", "updated_at")
+    out = ["customer_id", "full_name", "email", "region", "created_date", "status", "valid_from", "valid_to", "is_current"]
+    return spark.table(target).select(*out)
+
+
+PROFILE_HISTORY_JOB_SQL = """
+WITH v AS (SELECT DISTINCT customer_id, full_name, email, region, created_date, status, updated_at FROM customer_profiles),
+t AS (SELECT customer_id, updated_at, lead(updated_at) OVER (PARTITION BY customer_id ORDER BY updated_at) AS valid_to
+      FROM (SELECT DISTINCT customer_id, updated_at FROM v))
+SELECT v.customer_id, full_name, email, region, created_date, status, v.updated_at AS valid_from, valid_to,
+       valid_to IS NULL AS is_current
+FROM v JOIN t ON t.customer_id = v.customer_id AND t.updated_at = v.updated_at
+"""
+
 VALIDATED_FILE_LOAD_SQL = """
 WITH r AS (
   SELECT *, nullif(concat_ws(',',

@@ -148,3 +148,26 @@ def test_merges_use_the_bucket_count_of_the_table_and_read_touched_buckets_only(
     assert merged.where("version = 3").count() == 1
     assert len(untouched & set(merged.inputFiles())) >= 3
     assert [t.name for t in spark.catalog.listTables(db)] == ["profiles"]
+
+
+def test_history_keeps_every_version_whatever_the_order_of_batches(spark):
+    db = scratch_database(spark, "hist")
+    rows = [(1, "a", ts(1)), (1, "b", ts(3)), (1, "b", ts(3)), (1, "c", ts(3)), (1, None, ts(2)), (2, "b", ts(2))]
+    everything = spark.createDataFrame(rows, PROFILE)
+    target = f"{db}.history"
+    loads.create_history_target(everything, target, "customer_id", "updated_at", buckets=4)
+    for part in (rows[1:3], rows[:1], rows[3:], rows):
+        loads.merge_history(spark.createDataFrame(part, PROFILE), target, "customer_id", "updated_at")
+    got = {(r.customer_id, r.email, r.valid_from.day, r.valid_to and r.valid_to.day, r.is_current) for r in spark.table(target).collect()}
+    want = {(1, "a", 1, 2, False), (1, None, 2, 3, False), (1, "b", 3, None, True), (1, "c", 3, None, True), (2, "b", 2, None, True)}
+    assert got == want and spark.table(target).count() == 5
+
+
+def test_bucket_report_counts_every_row_and_lists_empty_buckets(spark):
+    target = f"{scratch_database(spark, 'buckets')}.t"
+    rows = spark.createDataFrame([(k, "x", ts(1)) for k in (1, 2)], PROFILE)
+    loads.create_upsert_target(rows, target, "customer_id", buckets=5)
+    assert [r.share for r in loads.upsert_bucket_report(spark, target).collect()] == [0.0] * 5
+    loads.upsert_latest(rows, target, "customer_id", "updated_at")
+    report = loads.upsert_bucket_report(spark, target).collect()
+    assert len(report) == 5 and sum(r.row_count for r in report) == 2 and sum(r.share for r in report) == 1
