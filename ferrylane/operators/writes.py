@@ -21,9 +21,11 @@ from __future__ import annotations
 import uuid
 from collections.abc import Sequence
 from dataclasses import dataclass
+from functools import reduce
 
-from pyspark.sql import DataFrame, Observation, SparkSession
+from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import MapType
 
 from ferrylane.session import case_sensitive, read_table, scratch_database, session_settings
 from ferrylane.sources.slices import region_b_slice
@@ -254,6 +256,42 @@ def recover_partitions(spark: SparkSession, table: str) -> None:
     spark.catalog.refreshTable(table)
 
 
+def partition_files(spark: SparkSession, table: str) -> DataFrame:
+    """The partition columns of ``table`` with ``row_count``, ``files`` and ``bytes`` of each partition.
+
+    Reads file footers only.
+    """
+    parts = [c.name for c in spark.catalog.listColumns(table) if c.isPartition]
+    file = [F.col("_metadata.file_path").alias("_path"), F.col("_metadata.file_size").alias("_size")]
+    per_file = spark.table(table).select(*parts, *file).groupBy(*parts, "_path", "_size").agg(F.count("*").alias("_rows"))
+    totals = [F.sum("_rows").alias("row_count"), F.count("*").alias("files"), F.sum("_size").alias("bytes")]
+    return per_file.groupBy(*parts).agg(*totals)
+
+
+def compact_partitions(spark: SparkSession, table: str, file_bytes: int = 128 << 20) -> None:
+    """Merge the files of each partition of ``table`` into as few as ``file_bytes`` allows.
+
+    Partitions that have no file to spare are left unwritten. The others are replaced
+    when all new files are complete, so a failed job changes nothing. Rows of a large
+    partition are dealt over its files by their hash.
+    """
+    columns = spark.table(table).columns
+    parts = [c.name for c in spark.catalog.listColumns(table) if c.isPartition]
+    if not parts:
+        raise SpecError(f"{table} has no partitions to compact")
+    wanted = F.ceil(F.col("bytes") / file_bytes).cast("int")
+    crowded = partition_files(spark, table).where(F.col("files") > wanted)
+    crowded = crowded.select(*[F.col(p).alias(f"_{p}") for p in parts], wanted.alias("_wanted"))
+    if crowded.isEmpty():
+        return
+    same = reduce(Column.__and__, (F.col(p).eqNullSafe(F.col(f"_{p}")) for p in parts))
+    plain = [f.name for f in spark.table(table).schema if not isinstance(f.dataType, MapType)]  # maps have no hash
+    rows = spark.table(table).join(crowded, same).withColumn("_file", F.pmod(F.xxhash64(*plain), F.col("_wanted")))
+    with session_settings(spark, {"spark.sql.sources.partitionOverwriteMode": "dynamic"}):
+        rows.repartition(*parts, "_file").select(*columns).write.insertInto(table, overwrite=True)
+    spark.catalog.refreshTable(table)
+
+
 def table_location(spark: SparkSession, table: str) -> str:
     return table_detail(spark, table, "Location")
 

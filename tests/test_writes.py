@@ -196,3 +196,26 @@ def test_an_append_keeps_the_format_of_the_target(spark):
     writes.write_table(spark.range(3), table, "overwrite", fmt="orc")
     writes.write_table(spark.range(2), table, "append")
     assert spark.table(table).count() == 5
+
+
+def test_compaction_merges_small_files_and_leaves_other_partitions_unwritten(spark):
+    table = f"{scratch_database(spark, 'compact')}.t"
+    batches = [[(1, "a"), (2, None), (2, None)], [(3, "a"), (None, None)], [(4, "b")]]
+    for rows in batches:
+        writes.write_table(spark.createDataFrame(rows, "v bigint, p string"), table, "append", ["p"])
+
+    def files():
+        return {r.p: (r.row_count, r.files) for r in writes.partition_files(spark, table).collect()}
+
+    def paths():
+        return {(r.p, r.file_path) for r in spark.table(table).select("p", "_metadata.file_path").collect()}
+
+    assert files() == {"a": (2, 2), None: (3, 2), "b": (1, 1)}
+    untouched = {x for x in paths() if x[0] == "b"}
+    writes.compact_partitions(spark, table)
+    assert files() == {"a": (2, 1), None: (3, 1), "b": (1, 1)}
+    assert untouched <= paths()
+    assert sorted(map(tuple, spark.table(table).collect()), key=repr) == sorted(sum(batches, []), key=repr)
+    once = paths()
+    writes.compact_partitions(spark, table)
+    assert paths() == once
