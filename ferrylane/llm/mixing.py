@@ -128,10 +128,11 @@ def _moved(rate: Column, step: np.ndarray, most: float) -> Column:
 def fit_rates(scored: DataFrame, domains: tuple[str, ...], weights: Mapping[str, float], most: float = 1.0, steps: int = 25) -> Column:
     """The rate of a document, as an expression over ``tokens`` and ``domains``.
 
-    ``weights`` are the domains' shares. The mix is as large as it can be without
-    repeating a domain, and a little larger, so that the domain that is scarcest by its
-    share keeps all of its documents. No rate exceeds ``most``. Ends when a step changes
-    no domain by a thousandth of the mix.
+    ``weights`` are the domains' shares. The mix is as large as the domain with the
+    highest share allows without repeats, and a little larger, so that this domain keeps
+    all of its documents. Another domain with too little text for its share falls short
+    of it: it takes no part in the fit and keeps its documents too. No rate exceeds
+    ``most``. Ends when a step changes no domain by a thousandth of the mix.
     """
     size = range(len(domains))
     share = [F.col("domains")[k] for k in size]
@@ -141,8 +142,11 @@ def fit_rates(scored: DataFrame, domains: tuple[str, ...], weights: Mapping[str,
     wanted = np.array([weights.get(name, 0.0) for name in domains])
     if not there.sum() or not wanted.sum():
         return F.lit(1.0)
-    target = 1.05 * wanted * min(have / want for have, want in zip(there, wanted, strict=True) if want)
-    inverse = np.linalg.pinv(together + 1e-9 * there.sum() * np.eye(len(domains)))
+    main = wanted.argmax()
+    target = 1.05 * wanted * there[main] / wanted[main]
+    fitted = (there >= target) | (np.arange(len(domains)) == main)
+    inverse = np.zeros_like(together)
+    inverse[np.ix_(fitted, fitted)] = np.linalg.pinv(together[np.ix_(fitted, fitted)] + 1e-9 * there.sum() * np.eye(fitted.sum()))
     rate, now = F.lit(1.0), there
     for _ in range(steps):
         step = inverse @ (now - target)

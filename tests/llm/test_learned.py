@@ -102,6 +102,17 @@ def test_mix_meets_its_targets(judged):
     assert len(left) < 600
 
 
+@pytest.mark.parametrize("poor_every", [3, 300])
+def test_mix_keeps_clean_texts_when_others_are_rare(spark, poor_every):
+    # the insults are made up
+    rows = {k: poor(k) if k % poor_every == 0 else prose(k, 40) + (" you blockhead, you blockhead" if k % 400 == 1 else "") for k in range(1200)}
+    labels = spark.createDataFrame([(k, int(k % poor_every != 0), int(k % 400 == 1)) for k in rows], "doc_id long, quality int, toxic int")
+    left = {r["doc_id"] for r in mixing.draw_mix(documents(spark, rows), mixing.label_domains(labels)).collect()}
+    clean = {k for k in rows if k % poor_every and k % 400 != 1}
+    assert len(clean & left) >= 0.99 * len(clean)
+    assert len(left - clean) <= 0.05 * len(left)
+
+
 def test_mix_odd_rows(spark, judged):
     docs, domains = documents(spark, odd_texts()), mixing.label_domains(judged[1])
     assert mixing.mixing_rates(docs, domains).count() == len(odd_texts())
