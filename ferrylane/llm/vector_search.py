@@ -87,6 +87,10 @@ def _searcher(shared, k: int) -> Callable[[Iterable[pa.RecordBatch]], Iterator[p
     return search
 
 
+def _finite(x: Column) -> Column:
+    return x.between(-1e300, 1e300)
+
+
 def top_products(vectors: DataFrame, is_query: Column, k: int) -> DataFrame:
     """``query_id, rank, vec_id, score``: the ``k`` highest inner products of each query.
 
@@ -94,7 +98,7 @@ def top_products(vectors: DataFrame, is_query: Column, k: int) -> DataFrame:
     doubles; ``is_query`` marks the queries among its rows.
     """
     spark = vectors.sparkSession
-    usable = F.col("vec_id").isNotNull() & F.forall("embedding", lambda x: F.coalesce(x.between(-1e300, 1e300), F.lit(False)))
+    usable = F.col("vec_id").isNotNull() & F.forall("embedding", lambda x: F.coalesce(_finite(x), F.lit(False)))
     rows = vectors.select(F.col("vec_id").cast("long"), F.col("embedding").cast("array<double>")).where(usable)
     queries = stored(rows.where(is_query).dropDuplicates(["vec_id"]).withColumn("width", F.size("embedding")))
     ranks = Window.partitionBy("query_id").orderBy(F.desc("score"), "vec_id")
@@ -119,8 +123,9 @@ def top_products(vectors: DataFrame, is_query: Column, k: int) -> DataFrame:
 def neighbours_at(spark: SparkSession, folder: str) -> DataFrame:
     """The five best products of every fiftieth vector of ``embeddings`` with all others.
 
-    Components are first turned into whole numbers, 256 to the unit.
+    Components are first turned into whole numbers, 256 to the unit. Those that are not
+    finite become null, as ``floor`` would make numbers of them.
     """
     vectors = read_table(spark, folder, "embeddings")
-    whole = F.transform("embedding", lambda x: F.floor(x.cast("double") * 256).cast("double"))
+    whole = F.transform("embedding", lambda x: F.when(_finite(x), F.floor(x.cast("double") * 256).cast("double")))
     return top_products(vectors.select("vec_id", whole.alias("embedding")), F.col("vec_id") % 50 == 0, 5)

@@ -108,6 +108,21 @@ def test_search_finds_the_best_products(spark, monkeypatch, spread):
     assert sorted(map(tuple, got.collect())) == plain_search(rows, 4)
 
 
+def test_stored_vectors_that_are_not_finite_take_no_part(spark, tmp_path):
+    chance = np.random.default_rng(5)
+    rows = [(k, chance.integers(-50, 50, 4).astype(float).tolist()) for k in range(1, 120)]
+    odd = [float("nan"), float("inf"), float("-inf"), None]
+    rows += [(200 + 25 * k, [x, 1.0, -1.0, x]) for k, x in enumerate(odd * 2)]
+    spark.createDataFrame(rows, "vec_id long, embedding array<float>").write.parquet(f"{tmp_path}/embeddings.parquet")
+    whole = [(k, [256 * x for x in v]) for k, v in rows if k < 200]
+    expected = [
+        (q, rank, -other, score)
+        for q, vector in whole if q % 50 == 0
+        for rank, (score, other) in enumerate(sorted(((int(np.dot(vector, v)), -k) for k, v in whole if k != q), reverse=True)[:5], 1)
+    ]
+    assert sorted(map(tuple, vector_search.neighbours_at(spark, str(tmp_path)).collect())) == expected
+
+
 def test_search_in_an_empty_table(spark):
     table = spark.createDataFrame([], "vec_id long, embedding array<double>, score long")
     assert vector_search.top_products(table, table["vec_id"] % 5 == 0, 4).count() == 0
