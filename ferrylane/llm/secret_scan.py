@@ -135,7 +135,7 @@ def fit_network(texts: list[str], labels: np.ndarray, recall: float = 0.98, epoc
         model.slope -= 0.05 * float((miss * raw).mean())
         model.shift -= 0.05 * float(miss.mean())
     secrets = np.sort(model.probability(raw)[truth == 1])
-    model.threshold = max(0.5, float(secrets[int((1 - recall) * len(secrets))]))
+    model.threshold = float(secrets[int((1 - recall) * len(secrets))])
     return model
 
 

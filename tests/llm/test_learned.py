@@ -5,6 +5,7 @@ from __future__ import annotations
 import hashlib
 import random
 
+import numpy as np
 import pytest
 
 from ferrylane.llm import language, mixing, quality_rules, secret_scan
@@ -155,6 +156,17 @@ def test_network_adds_secrets_that_no_rule_names(spark):
     assert hits >= 90 and misses <= 5
 
 
+def test_threshold_reaches_the_required_recall():
+    # every fifth of the made-up secrets looks like ordinary text
+    labels = np.array([k // 4 % 2 for k in range(2400)])
+    texts = [secret(k) if label and k % 5 else prose(k, 12)[:40] for k, label in enumerate(labels)]
+    views = [secret_scan.windows(text, 0, len(text))[0] for text in texts]
+    model = secret_scan.fit_network(views, labels, recall=0.98)
+    calibration = [view for view, label in zip(views[3::4], labels[3::4], strict=True) if label]
+    found = model.probability(model.raw(secret_scan._encode(calibration))) >= model.threshold
+    assert found.mean() >= 0.98
+
+
 def test_secrets_odd_rows(spark):
     got = secret_scan.secret_report(documents(spark, odd_texts())).collect()
     assert len(got) == len(odd_texts())
