@@ -1,8 +1,8 @@
 """Finding credentials in texts: fixed rules, and a small character network for the rest.
 
 The rules find assigned passwords and tokens, access keys and long hexadecimal
-strings. Every other run of characters that is long enough and not an ordinary word
-is a candidate. A convolutional network reads it with the characters around it and
+strings. Every other run of at least 12 characters, ordinary words among them, is a
+candidate. A convolutional network reads it with the characters around it and
 says how likely it is a secret. The network learns from labelled findings. A part of
 them is kept aside to turn its output into a probability and to choose the highest
 threshold that still finds the required share of the secrets.
@@ -30,12 +30,13 @@ KINDS = ("assign", "access", "hex", "model")
 _ASSIGN = re.compile(r"""(password|passwd|secret|token|api_?key)["']?\x20*[:=]\x20*["']?([A-Za-z0-9+/_.=-]+)""", re.IGNORECASE | re.ASCII)
 _ACCESS = re.compile(r"AKIA[A-Z0-9]+")
 _HEX = re.compile(r"[0-9a-f]{16,}")
-_RUN = re.compile(r"[A-Za-z0-9+/_.=-]{16,}")
+_RUN = re.compile(r"[A-Za-z0-9+/_.=-]{12,}")
 _KEYWORDS = re.compile(r"passw|secret|token|api_?key", re.IGNORECASE | re.ASCII)
 
 BEFORE, INSIDE, AFTER = 16, 40, 8
 WIDTH = BEFORE + INSIDE + AFTER
 TAPS, FILTERS, SYMBOLS = 4, 16, 98  # printable ASCII, other characters, and the void beyond the text
+_IN_RUN = np.array([bool(_RUN.fullmatch(chr(k + 30) * 12)) for k in range(SYMBOLS)])  # by the codes of _encode
 Span = tuple[int, int, int]  # start, place in KINDS, end
 
 
@@ -50,9 +51,8 @@ def rule_spans(text: str) -> list[Span]:
 
 
 def candidates(text: str) -> list[tuple[int, int]]:
-    """All long runs that are not plain words in one case or with a capital."""
-    runs = ((m.start(), m.end(), m[0]) for m in _RUN.finditer(text))
-    return [(a, b) for a, b, run in runs if not run.isalpha() or not (run.islower() or run.isupper() or run.istitle())]
+    """All long runs; which of them are ordinary words is for the network to tell."""
+    return [m.span() for m in _RUN.finditer(text)]
 
 
 def windows(text: str, start: int, end: int) -> list[str]:
@@ -67,6 +67,15 @@ def _encode(texts: list[str]) -> np.ndarray:
     return np.where(codes == 0, 0, np.where((codes >= 32) & (codes < 127), codes - 30, 1)).astype(np.int64)
 
 
+def _moved(codes: np.ndarray, places: np.ndarray) -> np.ndarray:
+    """The candidates of ``codes``, each with the text around the candidate of ``places``."""
+    runs, others = (np.logical_and.accumulate(_IN_RUN[x[:, BEFORE:]], axis=1) for x in (codes, places))
+    after = np.arange(WIDTH - BEFORE) - runs.sum(1)[:, None]
+    source = np.clip(BEFORE + others.sum(1)[:, None] + after, 0, WIDTH - 1)
+    rest = np.where(after < AFTER, np.take_along_axis(places, source, 1), 0)
+    return np.concatenate((places[:, :BEFORE], np.where(runs, codes[:, BEFORE:], rest)), 1)
+
+
 @dataclass
 class SecretModel:
     """One convolution, its strongest and mean responses, and a weighted sum of these."""
@@ -103,14 +112,16 @@ def fit_network(texts: list[str], labels: np.ndarray, recall: float = 0.98, epoc
     parameters = [model.taps, model.bias, model.weights]
     moments = [(np.zeros_like(p), np.zeros_like(p)) for p in parameters]
     x, y = codes[~aside], labels[~aside]
+    ordinary = x[y == 0]
     balance = np.where(y == 1, 0.5 / y.mean(), 0.5 / (1 - y.mean()))
     turn, steps = 0, WIDTH - TAPS + 1
     for _ in range(epochs):
         order = random.permutation(len(y))
         for own in np.array_split(order, max(1, len(y) // 128)):
-            # half of the windows lose the text before the candidate, so that a secret is known without its keyword
+            # half of the windows get the text around some ordinary run, so that a secret is known without its keyword
             seen = x[own].copy()
-            seen[random.random(len(own)) < 0.5, :BEFORE] = 0
+            moved = random.random(len(own)) < 0.5
+            seen[moved] = _moved(seen[moved], random.choice(ordinary, moved.sum()))
             hidden = model.responses(seen)
             top = hidden.argmax(1)
             pooled = np.concatenate((hidden.max(1), hidden.mean(1)), 1)
@@ -127,15 +138,15 @@ def fit_network(texts: list[str], labels: np.ndarray, recall: float = 0.98, epoc
                 mean += 0.1 * (slope - mean)
                 square += 0.001 * (slope**2 - square)
                 p -= 0.01 * (mean / (1 - 0.9**turn)) / (np.sqrt(square / (1 - 0.999**turn)) + 1e-8)
-    alone = codes[aside].copy()
-    alone[:, :BEFORE] = 0
+    alone = _moved(codes[aside], random.choice(ordinary, aside.sum()))
     raw, truth = model.raw(np.concatenate((codes[aside], alone))), np.tile(labels[aside], 2)
     for _ in range(500):  # a logistic curve from the raw output to a probability
         miss = model.probability(raw) - truth
         model.slope -= 0.05 * float((miss * raw).mean())
         model.shift -= 0.05 * float(miss.mean())
-    secrets = np.sort(model.probability(raw)[truth == 1])
-    model.threshold = float(secrets[int((1 - recall) * len(secrets))])
+    # the recall has to be reached both where the secrets stand and in ordinary text
+    secrets = np.sort(model.probability(raw)[truth == 1].reshape(2, -1), axis=1)
+    model.threshold = float(secrets[:, int((1 - recall) * secrets.shape[1])].min())
     return model
 
 

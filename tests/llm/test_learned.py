@@ -156,6 +156,22 @@ def test_network_adds_secrets_that_no_rule_names(spark):
     assert hits >= 90 and misses <= 5
 
 
+def test_network_tells_short_and_lower_case_secrets_from_words(spark):
+    # all credentials below are made up
+    long_words = "international straightforward responsibility Notwithstanding characteristics simultaneously environmental UNDERSTANDING".split()
+
+    def key(k: int) -> str:
+        return secret(k, 12) if k % 2 else "".join(random.Random(k).choices("abcdefghijklmnopqrstuvwxyz", k=16))
+
+    rows = {k: f"{prose(k, 9)} token = {key(k)} {prose(k + 1, 9)} {long_words[k % 8]} {prose(k, k % 5)}" for k in range(1600)}
+    model = secret_scan.train(secret_scan.labelled_findings(documents(spark, rows)))
+    unseen = {k: f"{prose(k, 9)} {key(k)} {prose(k, 9)} {long_words[k % 8]} {prose(k, 3)}" for k in range(2000, 2100)}
+    found = {r["doc_id"]: {unseen[r["doc_id"]][s["start"] : s["end"]] for s in r["spans"]} for r in secret_scan.find_secrets(documents(spark, unseen), model).collect()}
+    for kind in (0, 1):
+        assert sum(key(k) in found[k] for k in unseen if k % 2 == kind) >= 45
+    assert sum(long_words[k % 8] in found[k] for k in unseen) <= 5
+
+
 def test_threshold_reaches_the_required_recall():
     # every fifth of the made-up secrets looks like ordinary text
     labels = np.array([k // 4 % 2 for k in range(2400)])
