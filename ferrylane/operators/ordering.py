@@ -40,12 +40,17 @@ def top_k_positions(df: DataFrame, order: Sequence[Column], k: int, position: st
 
 
 def ordered_positions(
-    df: DataFrame, order: Sequence[Column], position: str = "position", num_partitions: int | None = None
+    df: DataFrame,
+    order: Sequence[Column],
+    position: str = "position",
+    num_partitions: int | None = None,
+    kind: str = "int",
 ) -> DataFrame:
     """Every row of ``df`` numbered from 1 in ``order``, without a single-task window.
 
     The range-partitioned, sorted rows are checkpointed once so that the per-partition
-    counts and the row indexes come from the same materialised partitions.
+    counts and the row indexes come from the same materialised partitions. Tables of
+    over two billion rows need the ``kind`` of number ``bigint``.
     """
     spark = df.sparkSession
     shared_checkpoint_dir(spark)
@@ -67,7 +72,7 @@ def ordered_positions(
     )
     # One row per partition: bounded by the partition count, so it is broadcast.
     numbered = ranged.withColumn("_part", part).withColumn("_local", local).join(F.broadcast(offsets), "_part")
-    out = numbered.withColumn(position, (F.col("_offset") + F.col("_local") + F.lit(1)).cast("int"))
+    out = numbered.withColumn(position, (F.col("_offset") + F.col("_local") + F.lit(1)).cast(kind))
     return out.drop("_row_id", "_part", "_local", "_offset")
 
 
