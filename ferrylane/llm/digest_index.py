@@ -9,7 +9,7 @@ Two texts are equal when they are identical after lower-casing A-Z; a null text
 counts as empty. Of equal texts in a batch the one with the largest ``doc_id``
 stays, unless an earlier batch already holds the text: then none does. Rows that
 repeat both text and ``doc_id`` (or both lack a ``doc_id``) are one document and
-stay or go together.
+stay or go together. ``group_size`` counts the copies in the batch that brought the text.
 """
 
 from __future__ import annotations
@@ -62,8 +62,10 @@ def append_unseen(index: DigestIndex, digests: DataFrame) -> None:
     """Append to the index the texts of a batch that it does not hold.
 
     Copies collapse before the shuffle, so a group of any size costs one row per task.
+    The texts are stored before they meet the index; else Spark would join first, and
+    send all copies of a text to one task.
     """
-    texts = digests.groupBy(DIGEST).agg(F.max("doc_id").alias("keep_id"), F.count("*").alias("group_size"))
+    texts = stored(digests.groupBy(DIGEST).agg(F.max("doc_id").alias("keep_id"), F.count("*").alias("group_size")))
     seen = digests.sparkSession.table(index.table).select(DIGEST)
     unseen = texts.join(seen.hint("merge"), DIGEST, "left_anti")
     (

@@ -7,9 +7,13 @@ probabilities, languages by buckets, whose size does not depend on the corpus.
 Scoring gathers the matrix's columns for all trigrams of a batch and adds them up
 per document.
 
+Trigrams of one text overlap and repeat, so they are not as independent as the method
+takes them to be, and scores of long texts would all be close to 1. The evidence of a
+text is therefore scaled down to that of ``evidence`` trigrams at most.
+
 A text that is null or has no letter gets the language ``und`` and the score 0.
 Rows without a language teach nothing. With nothing to learn from, every text is
-``und``.
+``und``, and none is dropped for it.
 """
 
 from __future__ import annotations
@@ -27,8 +31,6 @@ from ferrylane.llm.text import text_blocks
 from ferrylane.session import read_table
 
 UNKNOWN = "und"
-#: Trigrams of one text overlap and repeat; together they count as so many independent ones at most.
-EVIDENCE = 40
 
 
 @dataclass(frozen=True)
@@ -36,6 +38,7 @@ class LanguageModel:
     languages: tuple[str, ...]
     prior: np.ndarray
     log_probability: np.ndarray  # languages x (buckets + 1)
+    evidence: float = 40
 
 
 @lru_cache(1)
@@ -65,7 +68,7 @@ def _trigrams(texts: list[str], buckets: int) -> tuple[np.ndarray, np.ndarray, n
     return hashed, starts, has_letter
 
 
-def train(docs: DataFrame, buckets: int = 1 << 15, docs_per_language: int = 20_000) -> LanguageModel:
+def train(docs: DataFrame, buckets: int = 1 << 15, docs_per_language: int = 20_000, evidence: float = 40) -> LanguageModel:
     """Learn from the columns ``text`` and ``lang``.
 
     From each language about ``docs_per_language`` documents are read, chosen by
@@ -99,7 +102,7 @@ def train(docs: DataFrame, buckets: int = 1 << 15, docs_per_language: int = 20_0
     logs = np.log((counts + 0.5) / (counts + 0.5).sum(1, keepdims=True))
     logs[:, buckets] = 0
     total = np.array([sizes[k] for k in languages], float)
-    return LanguageModel(languages, np.log(total / total.sum()), logs)
+    return LanguageModel(languages, np.log(total / total.sum()), logs, evidence)
 
 
 def judge(model: LanguageModel, texts: list[str]) -> tuple[list[str], np.ndarray]:
@@ -110,7 +113,7 @@ def judge(model: LanguageModel, texts: list[str]) -> tuple[list[str], np.ndarray
     hashed, starts, has_letter = _trigrams(texts, buckets)
     sums = np.stack([np.add.reduceat(row[hashed], starts) for row in model.log_probability], 1)
     used = np.maximum(1, np.add.reduceat(hashed != buckets, starts, dtype=np.int64))
-    sums = sums * np.minimum(1, EVIDENCE / used)[:, None] + model.prior
+    sums = sums * np.minimum(1, model.evidence / used)[:, None] + model.prior
     odds = np.exp(sums - sums.max(1, keepdims=True))
     langs = [model.languages[k] if ok else UNKNOWN for k, ok in zip(odds.argmax(1), has_letter, strict=True)]
     return langs, np.where(has_letter, 1 / odds.sum(1), 0.0)
@@ -129,7 +132,12 @@ def predict(docs: DataFrame, model: LanguageModel) -> DataFrame:
 
 
 def drop_unknown(docs: DataFrame, model: LanguageModel, least: float = 0.5) -> DataFrame:
-    """The rows of ``docs`` whose language is known with a probability of at least ``least``."""
+    """The rows of ``docs`` whose language is known with a probability of at least ``least``.
+
+    A model that has learnt no language can't tell, and all rows stay.
+    """
+    if not model.languages:
+        return docs
     shared, column = docs.sparkSession.sparkContext.broadcast(model), docs.columns.index("text")
 
     def keep(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

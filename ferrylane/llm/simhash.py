@@ -144,8 +144,9 @@ def near_duplicates(docs: DataFrame, shingle_words: int = 4, max_bits: int = 4)
     components = connected_components(close_links(nodes.select("fingerprint"), max_bits))
     joined = nodes.join(components, nodes["fingerprint"] == components["node"], "left")
     component = F.coalesce("component", "fingerprint")
-    named = joined.select("fingerprint", "first", component.alias("component"))
-    names = named.groupBy("component").agg(F.min("first").alias("component_id"))
+    named = stored(joined.select("fingerprint", "first", component.alias("component")))
+    # stored, the names are a plain table, and a join with them can split a large component
+    names = stored(named.groupBy("component").agg(F.min("first").alias("component_id")))
     of_print = stored(named.join(names, "component").select("fingerprint", "component_id"))
     return prints.join(of_print, "fingerprint").select("doc_id", F.lower(F.lpad(F.hex("fingerprint"), 16, "0")).alias("fingerprint"), "component_id")
 

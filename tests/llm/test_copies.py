@@ -137,3 +137,14 @@ def test_shared_lines_odd_rows(spark):
     assert Counter(r["doc_id"] for r in got) == Counter(k for k, _ in odd_texts())
     assert all(r["n_dropped"] == 0 for r in got)
     assert line_dedup.drop_shared_lines(spark.createDataFrame([], DOCS)).count() == 0
+
+
+def test_rows_without_an_id_or_with_a_repeated_one_keep_their_own_lines(spark):
+    notice = "This notice stands at the end of very many pages."
+    own = [f"The first line of text {k}, which no other document has." for k in range(12)]
+    rows = [(k, f"{own[k]}\n{notice}") for k in range(8)]
+    rows += [(None, f"{own[8]}\n{notice}"), (None, f"{notice}\n{own[9]}"), (3, f"{notice}\n{own[10]}"), (3, own[11])]
+    docs = documents(spark, rows).withColumnRenamed("source", "_drop").withColumnRenamed("n_chars", "text_hash")
+    kept = line_dedup.drop_shared_lines(docs)
+    assert kept.columns[:5] == docs.columns
+    assert sorted(r["text"] for r in kept.collect()) == sorted([*(own[k] for k in range(12) if k != 7), f"{own[7]}\n{notice}"])

@@ -37,6 +37,7 @@ def test_language_odd_rows(spark, many_languages):
     assert {r["doc_id"] for r in kept.collect()} >= {5, 7, None}
     nothing = language.train(spark.createDataFrame([], DOCS))
     assert {r["lang_pred"] for r in language.predict(docs, nothing).collect()} == {"und"}
+    assert language.drop_unknown(docs, nothing).count() == docs.count()  # no model, no verdict
     assert language.predict(spark.createDataFrame([], DOCS), model).count() == 0
 
 
