@@ -132,19 +132,19 @@ def fit_noisy_or(bags: list[list[list[int]]], labels: np.ndarray, importance: np
     return values[:-1], float(values[-1])
 
 
-def train(labelled: DataFrame, docs_per_class: int = 10_000, min_docs: int = 4, lift: float = 4.0, most_cues: int = 20_000) -> ToxicityModel:
-    """Learn from the columns ``doc_id``, ``text`` and ``label``, 1 for toxic and 0 for clean.
+def train(docs: DataFrame, labels: DataFrame, docs_per_class: int = 10_000, min_docs: int = 4, lift: float = 4.0, most_cues: int = 20_000) -> ToxicityModel:
+    """Learn from the texts of ``docs`` and the column ``label`` of ``labels``, 1 for toxic and 0 for clean.
 
     From each class about ``docs_per_class`` documents are read, chosen by hash; a
-    smaller class is read whole.
+    smaller class is read whole. The ids chosen are so few that they are sent to the texts.
     """
-    labelled = labelled.where(F.col("label").isin(0, 1)).select("doc_id", "text", F.col("label").cast("long").alias("label"))
-    sizes = {r["label"]: r["count"] for r in labelled.groupBy("label").count().collect()}
+    known = labels.where(F.col("label").isin(0, 1)).select("doc_id", F.col("label").cast("long").alias("label")).distinct()
+    sizes = {r["label"]: r["count"] for r in known.groupBy("label").count().collect()}
     if len(sizes) < 2:
         return ToxicityModel({})
     share = F.when(F.col("label") == 1, docs_per_class / sizes[1]).otherwise(docs_per_class / sizes[0])
-    chosen = labelled.where(F.pmod(F.xxhash64("doc_id"), F.lit(1_000_000)) < share * 1_000_000)
-    sample = stored(chosen.select("label", "text").distinct())
+    chosen = known.where(F.pmod(F.xxhash64("doc_id"), F.lit(1_000_000)) < share * 1_000_000)
+    sample = stored(docs.select("doc_id", "text").join(F.broadcast(chosen), "doc_id").select("label", "text").distinct())
     texts = {0: 0, 1: 0} | {r["label"]: r["count"] for r in sample.groupBy("label").count().collect()}
     cues = find_cues(sample, texts, min_docs, lift, most_cues) if all(texts.values()) else []
     if not cues:
@@ -189,8 +189,7 @@ def score_toxicity(docs: DataFrame, labels: DataFrame, threshold: float = 0.7) -
     checksum of their id and marked ``held_out``, is kept out of training.
     """
     held_out = F.coalesce(F.crc32(F.col("doc_id").cast("string")) % 3 == 1, F.lit(False))
-    known = labels.select("doc_id", F.col("toxic").alias("label"))
-    model = train(docs.select("doc_id", "text").where(~held_out).join(known, "doc_id"))
+    model = train(docs, labels.where(~held_out).select("doc_id", F.col("toxic").alias("label")))
     predicted = (F.col("score") >= threshold).cast("int").alias("predicted")
     return score_texts(docs, model).select("doc_id", held_out.alias("held_out"), "score", predicted, "sentences")
 

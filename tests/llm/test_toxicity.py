@@ -66,7 +66,7 @@ def test_sentences_cover_every_word():
 
 def test_odd_rows_and_labels(spark, judged):
     docs, labels = judged
-    model = toxicity.train(docs.join(labels.withColumnRenamed("toxic", "label"), "doc_id"))
+    model = toxicity.train(docs, labels.withColumnRenamed("toxic", "label"))
     odd = documents(spark, [*odd_texts(), (9, "mudbrain"), (10, "Mudbrains " * 50_000)]).withColumnRenamed("source", "score")
     got = [(r["doc_id"], r["score"]) for r in toxicity.score_texts(odd, model).collect()]
     scores = dict(got)
