@@ -25,9 +25,11 @@ from functools import reduce
 
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import MapType
+from pyspark.sql.types import ArrayType, DataType, MapType, StructType
 
-from ferrylane.session import case_sensitive, read_table, scratch_database, session_settings
+from ferrylane.operators.catalog import partition_columns, quote_table, split_table, table_detail, table_exists, table_property
+from ferrylane.operators.partitions import SWITCHED, finish_replacement, replace_partitions
+from ferrylane.session import case_sensitive, read_table, scratch_database
 from ferrylane.sources.slices import region_b_slice
 from ferrylane.spec import SpecError, check_mode
 
@@ -44,22 +46,6 @@ class WriteOutcome:
     created: bool
 
 
-def quote_table(name: str) -> str:
-    """Back-quote each part of ``table`` or ``database.table``."""
-    return ".".join(f"`{part.strip('`')}`" for part in name.split("."))
-
-
-def split_table(name: str) -> tuple[str | None, str]:
-    parts = name.split(".")
-    if len(parts) == 1:
-        return None, parts[0]
-    return ".".join(parts[:-1]), parts[-1]
-
-
-def table_exists(spark: SparkSession, table: str) -> bool:
-    return spark.catalog.tableExists(table)
-
-
 def ensure_database(spark: SparkSession, table: str) -> None:
     db, _ = split_table(table)
     if db:
@@ -94,10 +80,6 @@ def _writer(df: DataFrame, partition_by: Sequence[str], fmt: str, compression: s
     return w
 
 
-def is_partitioned(spark: SparkSession, table: str) -> bool:
-    return any(c.isPartition for c in spark.catalog.listColumns(table))
-
-
 def write_table(
     df: DataFrame,
     table: str,
@@ -131,9 +113,10 @@ def write_table(
         return WriteOutcome(table, m, skipped=False, created=True)
 
     if m == "append":
-        target_cols = spark.table(table).columns
-        aligned = align_by_name(df, target_cols, case_sensitive(spark))
-        target_parts = [c.name for c in spark.catalog.listColumns(table) if c.isPartition]
+        aligned = align_by_name(df, spark.table(table).schema, case_sensitive(spark))
+        target_parts = partition_columns(spark, table)
+        if target_parts:
+            finish_replacement(spark, table)
         fmt = table_detail(spark, table, "Provider")
         _writer(aligned, target_parts, fmt, compression, cluster_partitions, written).mode("append").saveAsTable(table)
         return WriteOutcome(table, m, skipped=False, created=False)
@@ -166,38 +149,71 @@ def replace_table(
         if table_exists(spark, staging):
             spark.sql(f"DROP TABLE {quote_table(staging)}")
         raise
+    if partition_columns(spark, table):
+        finish_replacement(spark, table)
     replaced = f"{table}__replaced_{uuid.uuid4().hex[:10]}"
-    rename_table(spark, table, replaced)
+    _rename(spark, table, replaced)
     try:
         rename_table(spark, staging, table)
     except Exception:
-        rename_table(spark, replaced, table)
+        _rename(spark, replaced, table)  # its partitions lie where they did before
         spark.sql(f"DROP TABLE {quote_table(staging)}")
         raise
+    if partition_columns(spark, replaced):
+        spark.catalog.recoverPartitions(replaced)  # else dropping it might delete by the old paths
     spark.sql(f"DROP TABLE {quote_table(replaced)}")
 
 
+def _rename(spark: SparkSession, old: str, new: str) -> None:
+    spark.sql(f"ALTER TABLE {quote_table(old)} RENAME TO {quote_table(new)}")
+    spark.catalog.refreshTable(new)
+
+
 def rename_table(spark: SparkSession, old: str, new: str) -> None:
     """Rename a table and point its partitions to where the files went."""
-    spark.sql(f"ALTER TABLE {quote_table(old)} RENAME TO {quote_table(new)}")
-    if is_partitioned(spark, new):
+    _rename(spark, old, new)
+    if partition_columns(spark, new):
         spark.catalog.recoverPartitions(new)
     spark.catalog.refreshTable(new)
 
 
-def align_by_name(df: DataFrame, target_columns: Sequence[str], case_sens: bool = False) -> DataFrame:
-    """Select ``df``'s columns in the target's order, matching names (case per session)."""
+def _by_name(names: Sequence[str], target: Sequence[str], case_sens: bool, what: str) -> list[str]:
+    """``names`` in the order of ``target``'s, refused unless both hold the same ones."""
     fold = (lambda s: s) if case_sens else str.lower
-    by_key = {fold(c): c for c in df.columns}
-    missing = [c for c in target_columns if fold(c) not in by_key]
-    extra = sorted(set(by_key) - {fold(c) for c in target_columns})
+    by_key = {fold(c): c for c in names}
+    missing = [c for c in target if fold(c) not in by_key]
+    extra = sorted(set(by_key) - {fold(c) for c in target})
     if missing or extra:
         raise SpecError(
-            "column names differ from the target's"
+            f"{what} names differ from the target's"
             + (f"; missing: {', '.join(missing)}" if missing else "")
             + (f"; not in target: {', '.join(by_key[e] for e in extra)}" if extra else "")
         )
-    return df.select(*[df[by_key[fold(c)]].alias(c) for c in target_columns])
+    return [by_key[fold(c)] for c in target]
+
+
+def match_fields(value: Column, have: DataType, want: DataType, case_sens: bool = False, what: str = "") -> Column:
+    """``value`` with the fields of its structs, however deep, in the order of those of the same name in ``want``."""
+    if isinstance(have, StructType) and isinstance(want, StructType):
+        order = _by_name(have.names, want.names, case_sens, f"{what} field".strip())
+        fields = [match_fields(value[n], have[n].dataType, f.dataType, case_sens, f"{what}.{n}").alias(f.name) for n, f in zip(order, want.fields, strict=True)]
+        return F.when(value.isNotNull(), F.struct(*fields))
+    if isinstance(have, ArrayType) and isinstance(want, ArrayType) and _has_fields(have):
+        return F.transform(value, lambda x: match_fields(x, have.elementType, want.elementType, case_sens, what))
+    if isinstance(have, MapType) and isinstance(want, MapType) and _has_fields(have):
+        keys = F.transform_keys(value, lambda k, _: match_fields(k, have.keyType, want.keyType, case_sens, what)) if _has_fields(have.keyType) else value
+        return F.transform_values(keys, lambda _, v: match_fields(v, have.valueType, want.valueType, case_sens, what))
+    return value
+
+
+def _has_fields(kind: DataType) -> bool:
+    return "struct<" in kind.simpleString()
+
+
+def align_by_name(df: DataFrame, target: StructType, case_sens: bool = False) -> DataFrame:
+    """Select ``df``'s columns in the target's order, matching names (case per session), and nested fields likewise."""
+    order = _by_name(df.columns, target.names, case_sens, "column")
+    return df.select(*[match_fields(df[n], df.schema[n].dataType, f.dataType, case_sens, n).alias(f.name) for n, f in zip(order, target.fields, strict=True)])
 
 
 def insert_into(
@@ -209,25 +225,25 @@ def insert_into(
 ) -> None:
     """Insert rows into an existing table, keeping its definition.
 
-    Columns are aligned by name when the name sets match; a positional insert is
-    done only when ``by_position`` is set. With ``overwrite`` only the partitions
-    present in the input are replaced (all rows, if the table is unpartitioned);
-    the session's partition-overwrite setting is restored afterwards.
+    Columns and nested fields are aligned by name when the name sets match; a
+    positional insert is done only when ``by_position`` is set. With ``overwrite`` only
+    the partitions present in the input are replaced, by
+    :func:`~ferrylane.operators.partitions.replace_partitions`, or all rows if the table
+    is unpartitioned.
     """
     spark = df.sparkSession
     if not table_exists(spark, table):
         raise SpecError(f"insert target {table} does not exist")
-    target_cols = spark.table(table).columns
-    data = df if by_position else align_by_name(df, target_cols, case_sensitive(spark))
-    parts = [c.name for c in spark.catalog.listColumns(table) if c.isPartition]
-    if parts:
+    target = spark.table(table).schema
+    data = df if by_position else align_by_name(df, target, case_sensitive(spark))
+    if parts := partition_columns(spark, table):
         # Cluster rows by partition value so each task writes few partition directories.
-        data = data.hint("rebalance", *[data.columns[target_cols.index(p)] for p in parts])
-    if overwrite:
-        with session_settings(spark, {"spark.sql.sources.partitionOverwriteMode": "dynamic"}):
-            data.write.insertInto(table, overwrite=True)
-    else:
-        data.write.insertInto(table, overwrite=False)
+        data = data.hint("rebalance", *[data.columns[target.names.index(p)] for p in parts])
+        if overwrite:
+            replace_partitions(data, table)
+            return
+        finish_replacement(spark, table)
+    data.write.insertInto(table, overwrite=overwrite)
     spark.catalog.refreshTable(table)
 
 
@@ -251,7 +267,14 @@ def create_empty_target(
 
 
 def recover_partitions(spark: SparkSession, table: str) -> None:
-    """Register partition directories the catalog lacks, so their rows become visible."""
+    """Register partition directories the catalog lacks, so their rows become visible.
+
+    Spark's own in-memory catalog would also point replaced partitions back to their old
+    folders, so there such tables are refused.
+    """
+    in_memory = spark.conf.get("spark.sql.catalogImplementation") == "in-memory"
+    if in_memory and table_property(spark, table, SWITCHED):
+        raise SpecError(f"{table} has replaced partitions, which the in-memory catalog can't keep while it recovers others")
     spark.catalog.recoverPartitions(table)
     spark.catalog.refreshTable(table)
 
@@ -261,7 +284,7 @@ def partition_files(spark: SparkSession, table: str) -> DataFrame:
 
     Reads file footers only.
     """
-    parts = [c.name for c in spark.catalog.listColumns(table) if c.isPartition]
+    parts = partition_columns(spark, table)
     file = [F.col("_metadata.file_path").alias("_path"), F.col("_metadata.file_size").alias("_size")]
     per_file = spark.table(table).select(*parts, *file).groupBy(*parts, "_path", "_size").agg(F.count("*").alias("_rows"))
     totals = [F.sum("_rows").alias("row_count"), F.count("*").alias("files"), F.sum("_size").alias("bytes")]
@@ -272,11 +295,11 @@ def compact_partitions(spark: SparkSession, table: str, file_bytes: int = 128 <<
     """Merge the files of each partition of ``table`` into as few as ``file_bytes`` allows.
 
     Partitions that have no file to spare are left unwritten. The others are replaced
-    when all new files are complete, so a failed job changes nothing. Rows of a large
-    partition are dealt over its files by their hash.
+    when all new files are complete, so a failed job neither loses nor repeats a row. Rows
+    of a large partition are dealt over its files by their hash.
     """
     columns = spark.table(table).columns
-    parts = [c.name for c in spark.catalog.listColumns(table) if c.isPartition]
+    parts = partition_columns(spark, table)
     if not parts:
         raise SpecError(f"{table} has no partitions to compact")
     wanted = F.ceil(F.col("bytes") / file_bytes).cast("int")
@@ -287,18 +310,7 @@ def compact_partitions(spark: SparkSession, table: str, file_bytes: int = 128 <<
     same = reduce(Column.__and__, (F.col(p).eqNullSafe(F.col(f"_{p}")) for p in parts))
     plain = [f.name for f in spark.table(table).schema if not isinstance(f.dataType, MapType)]  # maps have no hash
     rows = spark.table(table).join(crowded, same).withColumn("_file", F.pmod(F.xxhash64(*plain), F.col("_wanted")))
-    with session_settings(spark, {"spark.sql.sources.partitionOverwriteMode": "dynamic"}):
-        rows.repartition(*parts, "_file").select(*columns).write.insertInto(table, overwrite=True)
-    spark.catalog.refreshTable(table)
-
-
-def table_location(spark: SparkSession, table: str) -> str:
-    return table_detail(spark, table, "Location")
-
-
-def table_detail(spark: SparkSession, table: str, name: str) -> str:
-    """One entry, such as ``Location`` or ``Provider``, of a table's description."""
-    return spark.sql(f"DESCRIBE TABLE EXTENDED {quote_table(table)}").where(F.col("col_name") == name).collect()[-1][1]
+    replace_partitions(rows.repartition(*parts, "_file").select(*columns), table)
 
 
 # Entry points over a folder of tables -------------------------------------------------

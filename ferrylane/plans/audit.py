@@ -19,8 +19,9 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import BooleanType, LongType, StringType, StructField, StructType, TimestampType
 
 from ferrylane.functions.columns import elapsed_ms, first_line_message, utc_date, utc_midnight
+from ferrylane.operators.catalog import quote_table, split_table
 from ferrylane.operators.ordering import broadcast_if_small, ordered_positions, top_k_positions
-from ferrylane.operators.writes import insert_into, quote_table, replace_table, split_table
+from ferrylane.operators.writes import insert_into, replace_table
 from ferrylane.session import read_table, scratch_database
 
 log = logging.getLogger(__name__)

@@ -22,8 +22,10 @@ from pyspark.sql.types import DateType, DecimalType, LongType, StringType, Struc
 
 from ferrylane.functions.columns import utc_midnight
 from ferrylane.operators.ordering import broadcast_if_small
-from ferrylane.operators.writes import insert_into, quote_table, table_exists, write_table
-from ferrylane.session import read_table, scratch_database, table_path, unique_name
+from ferrylane.operators.catalog import quote_table, table_exists
+from ferrylane.operators.partitions import finish_replacement
+from ferrylane.operators.writes import insert_into, write_table
+from ferrylane.session import read_table, scratch_database, table_path
 from ferrylane.sources.slices import TRANSACTIONS
 
 # The declared layout of transaction files.
@@ -129,21 +131,16 @@ def bucket_count(spark: SparkSession, target: str) -> int:
 def _merge_buckets(batch: DataFrame, target: str, key: str, combine: Callable[[DataFrame, DataFrame], DataFrame]) -> None:
     """Replace the buckets that ``batch`` touches by ``combine(batch, their rows so far)``.
 
-    The combined rows go to a staging table first, so the rewrite does not read the
-    partitions it replaces.
+    The combined rows are written once, into new folders; until they are complete the
+    target is as it was.
     """
     spark = batch.sparkSession
+    finish_replacement(spark, target)
     incoming = batch.withColumn("_bucket", _bucket(key, bucket_count(spark, target)))
     touched = [r["_bucket"] for r in incoming.select("_bucket").distinct().collect()]  # at most one per bucket
-    if not touched:
-        return
-    current = spark.table(target).where(F.col("_bucket").isin(touched))
-    staging = f"{target}_{unique_name('merge')}"
-    combine(incoming, current).write.format("parquet").saveAsTable(staging)
-    try:
-        insert_into(spark.table(staging), target, overwrite=True)
-    finally:
-        spark.sql(f"DROP TABLE {quote_table(staging)}")
+    if touched:
+        current = spark.table(target).where(F.col("_bucket").isin(touched))
+        insert_into(combine(incoming, current), target, overwrite=True)
 
 
 def upsert_latest(batch: DataFrame, target: str, key: str, version: str) -> None:

@@ -35,8 +35,9 @@ from pyspark.sql.types import (
     TimestampType,
 )
 
+from ferrylane.operators.catalog import table_exists
 from ferrylane.operators.schema import compare_columns
-from ferrylane.operators.writes import TargetExistsError, table_exists, write_table
+from ferrylane.operators.writes import TargetExistsError, write_table
 from ferrylane.plans.audit import audit_append, audit_init, audit_rows
 from ferrylane.plans.specs import spec_validation
 from ferrylane.session import case_sensitive, read_table, scratch_database, session_settings

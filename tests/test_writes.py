@@ -6,6 +6,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from ferrylane.operators import writes
+from ferrylane.operators.catalog import table_location
 from ferrylane.session import scratch_database
 from ferrylane.spec import SpecError
 
@@ -152,7 +153,7 @@ def test_create_empty_target_does_not_create_the_database(spark):
 def test_recover_partitions_registers_directories_written_by_path(spark, db):
     t = f"{db}.recovered"
     writes.write_table(rows(spark, OLD), t, "overwrite", ["p"])
-    rows(spark, [("new", "8", "late")]).write.mode("append").partitionBy("p").parquet(writes.table_location(spark, t))
+    rows(spark, [("new", "8", "late")]).write.mode("append").partitionBy("p").parquet(table_location(spark, t))
     assert spark.table(t).count() == 2
     writes.recover_partitions(spark, t)
     assert spark.table(t).count() == 3
