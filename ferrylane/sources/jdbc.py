@@ -1,8 +1,9 @@
 """Reading a table from a JDBC database, on one connection or split across tasks.
 
 The filter goes into the database's own query, and Spark asks that query only for
-the columns it needs: the selected ones and those that the filter uses. Four ways
-to read it:
+the columns it needs: the selected ones and those that the filter uses. A column list
+may hold expressions in the database's SQL, such as ``amount * 2 AS twice``, which the
+database computes. Five ways to read it:
 
 * :func:`jdbc_scan`: one connection, one task.
 * :func:`jdbc_range_scan`: one task per range of a numeric key. The bounds only
@@ -12,6 +13,8 @@ to read it:
   two predicates are read twice and rows matching none are lost.
 * :func:`jdbc_balanced_scan`: one task per range of a skewed key, with nearly equal
   row counts.
+* :func:`jdbc_hot_key_scan`: the same, where single values of the key hold so many rows
+  that they are cut again by a second key.
 
 :func:`auto_split_scan` picks a key by name among the integral selected columns,
 asks the database for its bounds, and splits on it.
@@ -25,6 +28,7 @@ comparison whatever columns are selected.
 from __future__ import annotations
 
 import logging
+import re
 from collections.abc import Mapping, Sequence
 from dataclasses import dataclass, field
 from datetime import date
@@ -33,7 +37,8 @@ from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import ByteType, IntegerType, LongType, ShortType, StructType
 
-from ferrylane.operators.splits import balanced_cuts, even_width_cuts, range_predicates
+from ferrylane.operators.splits import balanced_cuts, even_width_cuts, pair_cuts, pair_predicates, range_predicates
+from ferrylane.sources.slices import is_plain_name
 from ferrylane.spec import SpecError, clean_filter, is_all_columns
 
 log = logging.getLogger(__name__)
@@ -68,11 +73,27 @@ class JdbcSource:
         return props
 
 
-def source_query(table: str, condition: str | None) -> str:
-    """The derived table the database runs: the filtered rows. Spark asks it only for the columns in use."""
+def _expressions(columns: Sequence[str] | None) -> dict[str, tuple[str, str]]:
+    """For each entry that is not a plain name: what the query calls it, its SQL, and what it is called in the result."""
+    found = {}
+    if not is_all_columns(columns):
+        for n, entry in enumerate(c.strip() for c in columns):
+            if not is_plain_name(entry):
+                named = re.fullmatch(r"(.*\S)\s+AS\s+([A-Za-z_]\w*)", entry, re.IGNORECASE | re.DOTALL)
+                found[f"computed_{n}"] = (named[1], named[2]) if named else (entry, entry)
+    return found
+
+
+def source_query(table: str, condition: str | None, columns: Sequence[str] | None = None) -> str:
+    """The derived table the database runs: the filtered rows, with the expressions among ``columns``.
+
+    Every column of the table is there too, for filters and splits; Spark asks only for
+    those in use.
+    """
     cond = clean_filter(condition)
     where = f" WHERE {cond}" if cond else ""
-    return f"(SELECT * FROM {table}{where}) src_q"
+    computed = "".join(f"{sql} AS {name}, " for name, (sql, _) in _expressions(columns).items())
+    return f"(SELECT {computed}src_t.* FROM {table} src_t{where}) src_q"
 
 
 def _finish(df: DataFrame, columns: Sequence[str] | None, condition: str | None, exact: bool) -> DataFrame:
@@ -87,10 +108,11 @@ def _finish(df: DataFrame, columns: Sequence[str] | None, condition: str | None,
     if is_all_columns(columns):
         return df
     by_key = {c.lower(): c for c in df.columns}
-    names = [c.strip() for c in columns]
+    computed = _expressions(columns)
+    names = [f"computed_{n}" if f"computed_{n}" in computed else c.strip() for n, c in enumerate(columns)]
     if missing := [c for c in names if c.lower() not in by_key]:
         raise SpecError(f"columns not in the source: {', '.join(missing)}")
-    return df.select(*[df[by_key[c.lower()]].alias(c) for c in names])
+    return df.select(*[df[by_key[c.lower()]].alias(computed[c][1] if c in computed else c) for c in names])
 
 
 def _read(
@@ -121,7 +143,7 @@ def jdbc_scan(
     exact_filter: bool = True,
 ) -> DataFrame:
     """Read the filtered, projected table on a single connection (one task)."""
-    df = _read(spark, source, source_query(table, condition), exact_filter)
+    df = _read(spark, source, source_query(table, condition, columns), exact_filter)
     return _finish(df, columns, condition, exact_filter)
 
 
@@ -152,7 +174,7 @@ def jdbc_range_scan(
     df = _read(
         spark,
         source,
-        source_query(table, condition),
+        source_query(table, condition, columns),
         exact_filter,
         partitionColumn=split_column,
         lowerBound=_bound(lower_bound),
@@ -179,7 +201,7 @@ def jdbc_predicate_scan(
     """
     if not predicates:
         raise ValueError("a predicate split needs at least one predicate")
-    df = _read(spark, source, source_query(table, condition), exact_filter, predicates)
+    df = _read(spark, source, source_query(table, condition, columns), exact_filter, predicates)
     return _finish(df, columns, condition, exact_filter)
 
 
@@ -227,6 +249,34 @@ def jdbc_balanced_scan(
     return jdbc_predicate_scan(spark, source, table, columns, condition, ranges, exact_filter=exact_filter)
 
 
+def jdbc_hot_key_scan(
+    spark: SparkSession,
+    source: JdbcSource,
+    table: str,
+    columns: Sequence[str] | None,
+    condition: str | None,
+    split_column: str,
+    second_column: str,
+    num_splits: int,
+    *,
+    exact_filter: bool = True,
+) -> DataFrame:
+    """Read in parallel, one task per range of a whole-number key whose single values may hold a large share of the rows.
+
+    The ranges follow the order of ``split_column`` and then ``second_column``, also a
+    whole number, so a hot value is divided by the latter. They come from a first read of
+    the two. No task reads more than its equal share, but for the sketches' small error
+    and the rows that share both values.
+    """
+    lower, upper = jdbc_key_bounds(spark, source, table, second_column, condition)
+    if lower is None:
+        return jdbc_scan(spark, source, table, columns, condition, exact_filter=exact_filter)
+    even = range_predicates(second_column, even_width_cuts(int(lower), int(upper), num_splits))
+    keys = jdbc_predicate_scan(spark, source, table, [split_column, second_column], condition, even, exact_filter=exact_filter)
+    ranges = pair_predicates(split_column, second_column, pair_cuts(keys, split_column, second_column, num_splits))
+    return jdbc_predicate_scan(spark, source, table, columns, condition, ranges, exact_filter=exact_filter)
+
+
 def choose_split_column(fields: Sequence[tuple[str, str]]) -> str | None:
     """Pick a split key from ``(name, type)`` pairs of integral columns, in order.
 
@@ -263,16 +313,18 @@ def auto_split_scan(
     """Read in parallel without a given key when one can be found.
 
     With ``parallelism`` above 1, the key is ``split_column`` or the one
-    :func:`choose_split_column` picks among the integral selected columns of the
-    query's schema (a zero-row probe). Its bounds come from one aggregate query at
+    :func:`choose_split_column` picks among the integral selected columns, computed
+    ones aside, of the query's schema (a zero-row probe). Its bounds come from one aggregate query at
     the source; with no key, no rows or null bounds the read uses one connection.
     """
     if parallelism <= 1:
         return jdbc_scan(spark, source, table, columns, condition, exact_filter=exact_filter)
     key = (split_column or "").strip() or None
     if key is None:
-        probe = _finish(_read(spark, source, source_query(table, condition)), columns, None, False)
-        key = choose_split_column(integral_fields(probe.schema))
+        plain = columns if is_all_columns(columns) else [c for c in columns if is_plain_name(c)]
+        if plain or is_all_columns(columns):
+            probe = _finish(_read(spark, source, source_query(table, condition)), plain, None, False)
+            key = choose_split_column(integral_fields(probe.schema))
     if key is None:
         return jdbc_scan(spark, source, table, columns, condition, exact_filter=exact_filter)
     lo, hi = jdbc_key_bounds(spark, source, table, key, condition)

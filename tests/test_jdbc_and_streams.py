@@ -6,6 +6,7 @@ import uuid
 
 import pytest
 
+from ferrylane.operators.splits import pair_cuts, pair_predicates
 from ferrylane.session import scratch_path
 from ferrylane.sources import jdbc
 from ferrylane.spec import SpecError
@@ -49,6 +50,34 @@ def test_exact_string_comparison_survives_pad_space_databases(spark, derby):
     assert as_rows(jdbc.jdbc_scan(spark, src, "T", ["k", "p"], "p = 'c'")) == [(1000, "c")]
 
 
+def test_expressions_are_computed_by_the_source_in_every_read(spark, derby):
+    src, data = derby
+    columns = ["k * 2 AS twice", "UPPER(p) AS v", "v AS p", "CAST(k AS INTEGER)"]
+    reads = [
+        jdbc.jdbc_scan(spark, src, "T", columns, "p = 'c' OR k = 2"),
+        jdbc.jdbc_range_scan(spark, src, "T", columns, "p = 'c' OR k = 2", "k", 0, 1000, 3),
+        jdbc.jdbc_predicate_scan(spark, src, "T", columns, "p = 'c' OR k = 2", ["k < 500", "k >= 500"]),
+        jdbc.auto_split_scan(spark, src, "T", columns, "p = 'c' OR k = 2", 3, "k"),
+        jdbc.auto_split_scan(spark, src, "T", columns, "p = 'c' OR k = 2", 3),
+        jdbc.jdbc_balanced_scan(spark, src, "T", columns, "p = 'c' OR k = 2", "k", 3),
+    ]
+    for df in reads:
+        assert df.columns == ["twice", "v", "p", "CAST(k AS INTEGER)"]
+        assert as_rows(df) == sorted([(4, "B", "two", 2)] * 2 + [(2000, "C", "sparse", 1000)], key=repr)
+
+
+@pytest.mark.parametrize("splits", [1, 2, 7])
+def test_a_hot_key_is_divided_by_the_second(spark, splits):
+    hot = [(5, k) for k in range(700)] + [(None, k) for k in range(150)] + [(k, 1) for k in range(10, 150)] + [(5, None), (None, None), (7, None)]
+    df = spark.createDataFrame(hot, "k long, s long")
+    predicates = pair_predicates("k", "s", pair_cuts(df, "k", "s", splits))
+    assert len(predicates) <= splits
+    counts = [df.where(p).count() for p in predicates]
+    assert sum(counts) == len(hot) and max(counts) <= 1.2 * len(hot) / splits
+    assert pair_cuts(df.limit(0), "k", "s", splits) == []
+    assert pair_predicates("k", "s", []) == ["1 = 1"]
+
+
 def test_a_filter_returns_the_same_rows_whatever_is_selected(spark, derby):
     src, _ = derby
     reads = [
