@@ -35,9 +35,12 @@ def partition_columns(spark: SparkSession, table: str) -> list[str]:
     return [c.name for c in spark.catalog.listColumns(table) if c.isPartition]
 
 
+def table_properties(spark: SparkSession, table: str) -> dict[str, str]:
+    return {r["key"]: r["value"] for r in spark.sql(f"SHOW TBLPROPERTIES {quote_table(table)}").collect()}
+
+
 def table_property(spark: SparkSession, table: str, key: str) -> str | None:
-    found = spark.sql(f"SHOW TBLPROPERTIES {quote_table(table)}").where(F.col("key") == key).first()
-    return found["value"] if found else None
+    return table_properties(spark, table).get(key)
 
 
 def set_table_property(spark: SparkSession, table: str, key: str, value: str) -> None:

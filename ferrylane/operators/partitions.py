@@ -18,7 +18,7 @@ writer at a time.
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 from concurrent.futures import ThreadPoolExecutor
 from urllib.parse import unquote
 
@@ -30,13 +30,17 @@ from ferrylane.operators.catalog import (
     set_table_property,
     split_table,
     table_location,
+    table_properties,
     table_property,
 )
 from ferrylane.session import unique_name
 
 COMPLETE = "ferrylane.replacement.complete"
+_CARRIED = "ferrylane.carried:"
 SWITCHED = "ferrylane.partitions.switched"
 _NULL = "__HIVE_DEFAULT_PARTITION__"
+#: Characters, besides control characters, that the catalog writes as a percent sign and their code.
+_ESCAPED = "\"#%'*/:=?\\\x7f{[]^"
 
 
 def partition_names(spark: SparkSession, table: str) -> list[str]:
@@ -91,18 +95,32 @@ def finish_replacement(spark: SparkSession, table: str) -> int:
     """
     finished = 0
     for helper in _pending(spark, table):
-        if table_property(spark, helper, COMPLETE):
+        properties = table_properties(spark, helper)
+        if COMPLETE in properties:
             _switch(spark, table, helper)
+            for key, value in properties.items():
+                if key.startswith(_CARRIED):
+                    set_table_property(spark, table, key.removeprefix(_CARRIED), value)
             finished += 1
         spark.sql(f"DROP TABLE {quote_table(helper)}")  # an external table: its files stay
     return finished
 
 
-def replace_partitions(df: DataFrame, table: str, emptied: Sequence[str] = ()) -> None:
+def partition_name(columns: Sequence[str], values: Sequence) -> str:
+    """How the catalog writes the partition of these values."""
+    parts = []
+    for column, value in zip(columns, values, strict=True):
+        text = "".join(f"%{ord(c):02X}" if c in _ESCAPED or ord(c) < 32 else c for c in str(value))
+        parts.append(f"{column}={_NULL if value is None or value == '' else text}")
+    return "/".join(parts)
+
+
+def replace_partitions(df: DataFrame, table: str, emptied: Sequence[str] = (), properties: Mapping[str, str] | None = None) -> None:
     """Replace the partitions of ``table`` that ``df`` has rows for; ``df`` has the table's columns in order.
 
     ``df`` may read the partitions that it replaces. ``emptied`` names further partitions,
-    as :func:`partition_names` does, that lose all rows.
+    as :func:`partition_names` does, that lose all rows. ``properties`` of the table are set
+    when its partitions have been switched, also if that takes another run.
     """
     spark = df.sparkSession
     finish_replacement(spark, table)
@@ -112,6 +130,8 @@ def replace_partitions(df: DataFrame, table: str, emptied: Sequence[str] = ()) -
     df.write.insertInto(helper)
     for name in set(emptied) - set(partition_names(spark, helper)):
         spark.sql(f"ALTER TABLE {quote_table(helper)} ADD IF NOT EXISTS {partition_clause(name)}")
+    for key, value in (properties or {}).items():
+        set_table_property(spark, helper, _CARRIED + key, value)
     set_table_property(spark, helper, COMPLETE, "true")
     finish_replacement(spark, table)
 

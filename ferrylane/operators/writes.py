@@ -19,7 +19,7 @@ are checked before any I/O.
 from __future__ import annotations
 
 import uuid
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
 from functools import reduce
 
@@ -222,6 +222,8 @@ def insert_into(
     overwrite: bool = False,
     *,
     by_position: bool = False,
+    emptied: Sequence[str] = (),
+    properties: Mapping[str, str] | None = None,
 ) -> None:
     """Insert rows into an existing table, keeping its definition.
 
@@ -229,7 +231,7 @@ def insert_into(
     positional insert is done only when ``by_position`` is set. With ``overwrite`` only
     the partitions present in the input are replaced, by
     :func:`~ferrylane.operators.partitions.replace_partitions`, or all rows if the table
-    is unpartitioned.
+    is unpartitioned. ``emptied`` and ``properties`` are passed on to it.
     """
     spark = df.sparkSession
     if not table_exists(spark, table):
@@ -240,7 +242,7 @@ def insert_into(
         # Cluster rows by partition value so each task writes few partition directories.
         data = data.hint("rebalance", *[data.columns[target.names.index(p)] for p in parts])
         if overwrite:
-            replace_partitions(data, table)
+            replace_partitions(data, table, emptied, properties)
             return
         finish_replacement(spark, table)
     data.write.insertInto(table, overwrite=overwrite)

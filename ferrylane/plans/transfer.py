@@ -96,6 +96,18 @@ def _now() -> datetime:
 # Reading sources -------------------------------------------------------------------------
 
 
+def jdbc_source(endpoint: Endpoint, batch_size: int | None = None) -> JdbcSource:
+    """The endpoint's database, with its Kerberos login if it has one."""
+    props = dict(endpoint.options)
+    if endpoint.kerberos_enabled:
+        props |= {k: v for k, v in (("principal", endpoint.principal), ("keytab", endpoint.keytab)) if v}
+    return JdbcSource(endpoint.url, props, batch_size or 10_000, endpoint.hive_dialect_ready)
+
+
+def source_name(endpoint: Endpoint, table: str) -> str:
+    return f"{endpoint.database}.{table}" if endpoint.database else table
+
+
 def read_source(
     spark: SparkSession,
     endpoint: Endpoint,
@@ -113,11 +125,7 @@ def read_source(
     ``parallelism`` is above 1.
     """
     if endpoint.kind == "jdbc":
-        props = dict(endpoint.options)
-        if endpoint.kerberos_enabled:
-            props |= {k: v for k, v in (("principal", endpoint.principal), ("keytab", endpoint.keytab)) if v}
-        source = JdbcSource(endpoint.url, props, batch_size or 10_000, endpoint.hive_dialect_ready)
-        full = f"{endpoint.database}.{table}" if endpoint.database else table
+        source, full = jdbc_source(endpoint, batch_size), source_name(endpoint, table)
         try:
             return auto_split_scan(spark, source, full, columns, condition, parallelism, split_column)
         except SpecError:

@@ -206,14 +206,16 @@ def jdbc_predicate_scan(
 
 
 def jdbc_key_bounds(
-    spark: SparkSession, source: JdbcSource, table: str, key: str, condition: str | None
-) -> tuple[int | date | None, int | date | None]:
-    """Least and greatest key over the filtered table, computed by the database."""
+    spark: SparkSession, source: JdbcSource, table: str, key: str, condition: str | None, as_text: bool = False
+) -> tuple:
+    """Least and greatest key over the filtered table, computed by the database; ``as_text`` as it writes them."""
     cond = clean_filter(condition)
     where = f" WHERE {cond}" if cond else ""
-    query = f"(SELECT MIN({key}) AS min_val, MAX({key}) AS max_val FROM {table}{where}) bounds_q"
+    least, greatest = (f"CAST({x} AS CHAR(40))" if as_text else x for x in (f"MIN({key})", f"MAX({key})"))
+    query = f"(SELECT {least} AS min_val, {greatest} AS max_val FROM {table}{where}) bounds_q"
     row = _read(spark, source, query).first()
-    return (row[0], row[1]) if row is not None else (None, None)
+    found = (row[0], row[1]) if row is not None else (None, None)
+    return tuple(v.strip() if isinstance(v, str) else v for v in found)
 
 
 def jdbc_row_count(spark: SparkSession, source: JdbcSource, table: str, condition: str | None = None) -> int:
