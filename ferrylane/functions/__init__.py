@@ -1,31 +1 @@
 """Reusable column expressions."""
-
-from ferrylane.functions.columns import (
-    DEFAULT_MODE,
-    UNKNOWN_ERROR,
-    WRITE_MODES,
-    blank_to_null,
-    elapsed_ms,
-    first_line_message,
-    message_or_unknown,
-    normalize_mode,
-    normalized_mode,
-    rate_per_second,
-    utc_date,
-    utc_midnight,
-)
-
-__all__ = [
-    "DEFAULT_MODE",
-    "UNKNOWN_ERROR",
-    "WRITE_MODES",
-    "blank_to_null",
-    "elapsed_ms",
-    "first_line_message",
-    "message_or_unknown",
-    "normalize_mode",
-    "normalized_mode",
-    "rate_per_second",
-    "utc_date",
-    "utc_midnight",
-]

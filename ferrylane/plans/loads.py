@@ -15,8 +15,11 @@
 from __future__ import annotations
 
 from collections.abc import Callable, Sequence
+from concurrent.futures import ThreadPoolExecutor
+from functools import reduce
+from urllib.parse import unquote
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import DateType, DecimalType, LongType, StringType, StructField, StructType, TimestampType
 
@@ -55,12 +58,16 @@ class FileSchemaError(ValueError):
 
 
 def check_file_schema(spark: SparkSession, path: str, declared: StructType) -> None:
-    """Refuse ``path`` unless its files' merged schema has exactly the declared names and types."""
-    actual = spark.read.option("mergeSchema", "true").parquet(path).schema
+    """Refuse ``path`` unless each of its files has exactly the declared names and types.
+
+    Spark reads the files' footers in small jobs, several at a time.
+    """
     want = [(f.name, f.dataType) for f in declared.fields]
-    got = [(f.name, f.dataType) for f in actual.fields]
-    if want != got:
-        raise FileSchemaError(f"file schema {actual.simpleString()} differs from {declared.simpleString()}")
+    files = [unquote(f) for f in spark.read.schema(declared).parquet(path).inputFiles()]
+    with ThreadPoolExecutor(16) as pool:
+        for file, actual in zip(files, pool.map(lambda f: spark.read.parquet(f).schema, files), strict=True):
+            if want != [(f.name, f.dataType) for f in actual.fields]:
+                raise FileSchemaError(f"schema of {file}, {actual.simpleString()}, differs from {declared.simpleString()}")
 
 
 def with_rejection_reason(df: DataFrame, required: Sequence[str]) -> DataFrame:
@@ -85,9 +92,11 @@ def validated_load(
     neither trimmed nor re-cased. Returns the two table names.
     """
     check_file_schema(spark, path, declared)
-    rows = with_rejection_reason(spark.read.schema(declared).parquet(path), required)
-    write_table(rows.where("accepted").drop("accepted", "reason"), target, "overwrite", partition_by)
-    write_table(rows.where(~F.col("accepted")).drop("accepted"), quarantine, "overwrite")
+    rows = spark.read.schema(declared).parquet(path)
+    # plain null checks, which the scan can use to skip row groups
+    complete = reduce(Column.__and__, (F.col(c).isNotNull() for c in required), F.lit(True))
+    write_table(rows.where(complete), target, "overwrite", partition_by)
+    write_table(with_rejection_reason(rows.where(~complete), required).drop("accepted"), quarantine, "overwrite")
     return target, quarantine
 
 

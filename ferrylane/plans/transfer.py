@@ -35,15 +35,15 @@ from pyspark.sql.types import (
     TimestampType,
 )
 
+from ferrylane.functions.columns import WRITE_MODES, normalize_mode
 from ferrylane.operators.catalog import table_exists
 from ferrylane.operators.schema import compare_columns
 from ferrylane.operators.writes import TargetExistsError, write_table
 from ferrylane.plans.audit import audit_append, audit_init, audit_rows
-from ferrylane.plans.specs import spec_validation
 from ferrylane.session import case_sensitive, read_table, scratch_database, session_settings
 from ferrylane.sources.jdbc import JdbcSource, auto_split_scan
 from ferrylane.sources.slices import REGION_B_COLUMNS, REGION_B_FILTER, TRANSACTIONS, read_slice
-from ferrylane.spec import Endpoint, SpecError, TableSpec, check_mode, clean_filter, is_all_columns, parse_column_list
+from ferrylane.spec import Endpoint, SpecError, TableSpec, check_mode, clean_filter, is_all_columns, parse_column_list, specs_from_rows
 
 log = logging.getLogger(__name__)
 
@@ -71,14 +71,6 @@ SPEC_TABLE_SCHEMA = (
     "partition_by array<string>, write_mode string, split_column string, parallelism int, "
     "batch_size int, enable_audit boolean"
 )
-ENDPOINT_TABLE_SCHEMA = (
-    "endpoint_name string, jdbc_url string, database_name string, kerberos_enabled boolean, "
-    "principal string, keytab_path string"
-)
-CATALOG_TABLE_SCHEMA = (
-    "catalog string, database_name string, table_name string, column_name string, data_type string, "
-    "ordinal_position int, is_partition boolean, is_nullable boolean"
-)
 
 
 class SourceMissingError(RuntimeError):
@@ -155,10 +147,8 @@ def source_schema(spark: SparkSession, endpoint: Endpoint, table: str):
         return None
 
 
-# Config as DataFrames, so that one implementation checks specs -----------------------------
-
-
 def specs_frame(spark: SparkSession, job_id: str, specs: Sequence[TableSpec]) -> DataFrame:
+    """Specs held in memory as rows of a spec table, for the plans of :mod:`ferrylane.plans.recovery`."""
     rows = [
         (
             s.spec_id if s.spec_id is not None else i,
@@ -182,22 +172,6 @@ def specs_frame(spark: SparkSession, job_id: str, specs: Sequence[TableSpec]) ->
     return spark.createDataFrame(rows, SPEC_TABLE_SCHEMA)
 
 
-def endpoints_frame(spark: SparkSession, endpoints: Mapping[str, Endpoint]) -> DataFrame:
-    rows = [(e.name, e.url, e.database, e.kerberos_enabled, e.principal, e.keytab) for e in endpoints.values()]
-    return spark.createDataFrame(rows, ENDPOINT_TABLE_SCHEMA)
-
-
-def catalog_frame(spark: SparkSession, side: str, schemas: Mapping[str, StructType], partitions=None) -> DataFrame:
-    """Catalog listing rows built from live schemas (metadata only)."""
-    partitions = partitions or {}
-    rows = []
-    for table, schema in schemas.items():
-        parts = {p.lower() for p in partitions.get(table, ())}
-        for i, f in enumerate(schema.fields, start=1):
-            rows.append((side, "", table, f.name, f.dataType.simpleString(), i, f.name.lower() in parts, f.nullable))
-    return spark.createDataFrame(rows, CATALOG_TABLE_SCHEMA)
-
-
 # One table -----------------------------------------------------------------------------------
 
 
@@ -322,26 +296,33 @@ def record_attempt(spark: SparkSession, attempt: Attempt, audit_table: str) -> b
 # A job -----------------------------------------------------------------------------------------
 
 
-def validate_specs(
-    spark: SparkSession,
-    job_id: str,
-    specs: Sequence[TableSpec],
-    endpoints: Mapping[str, Endpoint],
-) -> dict[int, list[str]]:
-    """Problems per spec position, from :func:`spec_validation` over live source schemas."""
+def spec_problems(spec: TableSpec, endpoints: Mapping[str, Endpoint], source_columns: Sequence[str] | None) -> list[str]:
+    """The codes of :func:`~ferrylane.plans.specs.spec_validation` for one spec, found without a Spark job.
+
+    ``source_columns`` is None for a source that cannot be found; the run itself reports that.
+    """
+    used = [endpoints.get(name) for name in (spec.source_endpoint, spec.target_endpoint)]
+    found = {
+        "unknown_write_mode": normalize_mode(spec.write_mode) not in WRITE_MODES,
+        "unknown_endpoint": None in used,
+        "kerberos_without_principal": any(e is not None and e.kerberos_misconfigured for e in used),
+    }
+    if source_columns is not None:
+        selected = {c.strip().lower() for c in (source_columns if spec.all_columns else spec.columns)}
+        parts = {p.strip().lower() for p in spec.partition_by}
+        found["partition_not_selected"] = not parts <= selected
+        found["partition_covers_all_columns"] = bool(parts) and selected <= parts
+    return sorted(code for code, holds in found.items() if holds)
+
+
+def validate_specs(spark: SparkSession, specs: Sequence[TableSpec], endpoints: Mapping[str, Endpoint]) -> list[list[str]]:
+    """The problems of each spec; sources are asked for their columns only, once each."""
     schemas = {}
     for s in specs:
-        ep = endpoints.get(s.source_endpoint)
-        if ep is not None and s.source_table not in schemas:
-            sch = source_schema(spark, ep, s.source_table)
-            if sch is not None:
-                schemas[s.source_table] = sch
-    sdf = specs_frame(spark, job_id, [TableSpec(**{**s.__dict__, "spec_id": i}) for i, s in enumerate(specs)])
-    checked = spec_validation(sdf, endpoints_frame(spark, endpoints), catalog_frame(spark, "source", schemas))
-    found = {r["spec_id"]: list(r["problems"]) for r in checked.select("spec_id", "problems").collect()}
-    # A source that cannot be found is reported by the run itself, after validation.
-    return {i: [p for p in found.get(i, []) if p != "unknown_source_table" or s.source_table in schemas]
-            for i, s in enumerate(specs)}
+        if s.source_endpoint in endpoints and (s.source_endpoint, s.source_table) not in schemas:
+            schemas[s.source_endpoint, s.source_table] = source_schema(spark, endpoints[s.source_endpoint], s.source_table)
+    known = [schemas.get((s.source_endpoint, s.source_table)) for s in specs]
+    return [spec_problems(s, endpoints, schema.names if schema else None) for s, schema in zip(specs, known, strict=True)]
 
 
 def transfer_job(
@@ -360,7 +341,7 @@ def transfer_job(
     whether that write succeeded. The job failed if any row has ``success = false``.
     """
     ordered = sorted(specs, key=lambda s: s.seq)
-    problems = validate_specs(spark, job_id, ordered, endpoints)
+    problems = validate_specs(spark, ordered, endpoints)
     if audit_table and any(s.enable_audit for s in ordered):
         try:
             audit_init(spark, audit_table)
@@ -369,7 +350,7 @@ def transfer_job(
             audit_table = None
     rows = []
     for i, spec in enumerate(ordered):
-        attempt = run_spec(spark, job_id, spec, endpoints, problems.get(i, ()), time_zone)
+        attempt = run_spec(spark, job_id, spec, endpoints, problems[i], time_zone)
         if audit_table and spec.enable_audit:
             attempt.audited = record_attempt(spark, attempt, audit_table)
         if on_attempt is not None:
@@ -437,13 +418,18 @@ def transfer_adhoc_at(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def full_catalog_transfer_at(spark: SparkSession, folder: str) -> DataFrame:
-    """Copy the whole product catalog, nested columns included, into a new table."""
+    """Copy the whole product catalog, nested columns included, into a new table, as its spec says."""
     db = scratch_database(spark, "catalog")
-    endpoints = {"source": folder_endpoint("source", folder), "target": Endpoint("target", "catalog", database=db)}
-    spec = TableSpec("product_catalog", "product_catalog", ("*",), None, (), "overwrite",
-                     source_endpoint="source", target_endpoint="target", seq=1, spec_id=1003)
-    transfer_job(spark, "regional-daily", [spec], endpoints, audit_table=f"{db}.transfer_audit_log")
-    return spark.table(f"{db}.product_catalog")
+    (row,) = read_table(spark, folder, "transfer_specs").where("spec_id = 1003").collect()
+    (spec,) = specs_from_rows([row.asDict()])
+    endpoints = {
+        spec.source_endpoint: folder_endpoint(spec.source_endpoint, folder),
+        spec.target_endpoint: Endpoint(spec.target_endpoint, "catalog", database=db),
+    }
+    results = transfer_job(spark, row["job_id"], [spec], endpoints, audit_table=f"{db}.transfer_audit_log")
+    if job_failed(results):
+        raise RuntimeError(results.first()["error_message"])
+    return spark.table(f"{db}.{spec.target_table}")
 
 
 def transfer_row_counts_at(spark: SparkSession, folder: str) -> DataFrame:

@@ -1,4 +1,4 @@
-"""Transfer configuration: endpoints, table specs and jobs.
+"""Transfer configuration: endpoints and table specs.
 
 Specs are plain frozen dataclasses so that jobs can be built in Python, and
 :func:`specs_from_rows` turns rows of a spec table (one row per table of a job)
@@ -130,18 +130,6 @@ class TableSpec:
         return is_all_columns(self.columns)
 
 
-@dataclass(frozen=True)
-class JobSpec:
-    """A job: an id, the endpoints it uses and its table specs in run order."""
-
-    job_id: str
-    tables: tuple[TableSpec, ...]
-    endpoints: Mapping[str, Endpoint] = field(default_factory=dict)
-
-    def ordered(self) -> list[TableSpec]:
-        return sorted(self.tables, key=lambda t: t.seq)
-
-
 def specs_from_rows(rows: Iterable[Mapping]) -> list[TableSpec]:
     """Build table specs from rows shaped like the spec table (columns as arrays)."""
     out = []

@@ -58,6 +58,17 @@ def test_validated_load_quarantines_incomplete_rows(spark):
         loads.validated_load(spark, folder, other, ["id"], f"{db}.ok2", f"{db}.bad2")
 
 
+def test_one_file_without_a_column_is_refused(spark):
+    folder = scratch_path(spark, "files")
+    for k in range(3):
+        spark.createDataFrame([(k, "x")], "id long, note string").write.parquet(f"{folder}/a b={k}")
+    spark.createDataFrame([(9,)], "id long").write.parquet(f"{folder}/odd")
+    declared = spark.createDataFrame([], "id long, note string").schema
+    loads.check_file_schema(spark, f"{folder}/a b=1", declared)
+    with pytest.raises(loads.FileSchemaError, match="odd"):
+        loads.check_file_schema(spark, f"{folder}/*", declared)
+
+
 def test_refresh_rewrites_only_touched_partitions(spark):
     db = scratch_database(spark, "refresh")
     t = f"{db}.target"

@@ -9,9 +9,10 @@ from ferrylane.operators import writes
 from ferrylane.operators.schema import compare_columns
 from ferrylane.plans import transfer as tx
 from ferrylane.plans.audit import AUDIT_COLUMNS
-from ferrylane.session import scratch_database, scratch_path
+from ferrylane.plans.specs import spec_validation
+from ferrylane.session import read_table, scratch_database, scratch_path
 from ferrylane.sources.jdbc import choose_split_column
-from ferrylane.spec import Endpoint, SpecError, TableSpec, normalize_mode
+from ferrylane.spec import Endpoint, SpecError, TableSpec, normalize_mode, specs_from_rows
 
 
 @pytest.fixture
@@ -110,3 +111,17 @@ def test_mode_names_and_split_key_rules():
     assert choose_split_column([("order_id", "int"), ("some_key", "bigint")]) == "order_id"
     assert choose_split_column([("account_key", "bigint")]) == "account_key"
     assert choose_split_column([]) is None
+
+
+def test_specs_in_memory_are_checked_like_stored_ones(spark, small_dir):
+    """The codes found in plain Python equal those of the report over the stored configuration."""
+    stored = {name: read_table(spark, small_dir, name) for name in ("transfer_specs", "endpoints", "catalog_columns")}
+    endpoints = {r["endpoint_name"]: Endpoint(r["endpoint_name"], kerberos_enabled=r["kerberos_enabled"], principal=r["principal"]) for r in stored["endpoints"].collect()}
+    columns = {}
+    for r in stored["catalog_columns"].where("catalog = 'source'").collect():
+        columns.setdefault(r["table_name"], []).append(r["column_name"])
+    reported = spec_validation(stored["transfer_specs"], stored["endpoints"], stored["catalog_columns"]).collect()
+    expected = {r["spec_id"]: [p for p in r["problems"] if p != "unknown_source_table"] for r in reported}
+    specs = specs_from_rows([r.asDict() for r in stored["transfer_specs"].collect()])
+    assert {s.spec_id: tx.spec_problems(s, endpoints, columns.get(s.source_table)) for s in specs} == expected
+    assert sum(map(len, expected.values())) > 3
