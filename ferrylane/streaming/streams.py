@@ -5,13 +5,16 @@
   committed batch in the target's ``_spark_metadata`` log and the checkpoint
   records the files already read, so stopping and restarting at any point gives
   the same final rows: none lost, none written twice.
+* :func:`upsert_stream` keeps a partitioned catalog table at the latest version of every
+  key while new rows, repeats and corrections arrive. A version that is no later than the
+  one held changes nothing, so a batch that runs again after a failure is harmless.
 * :func:`running_audit_stats` keeps per-table statistics of an audit stream in
   the checkpointed state store and rewrites a small result table per batch.
 * :func:`daily_counts_with_lateness` counts rows per business day in event-time
   windows and emits a day once the watermark (the latest day seen minus the
   lateness allowance) has passed it; rows later than that are dropped by design.
 
-All three are ``readStream -> transformations -> writeStream`` with a
+All are ``readStream -> transformations -> writeStream`` with a
 checkpoint in shared storage; ``run_until_drained`` processes everything that
 is available and stops, for batch-style scheduling.
 """
@@ -23,12 +26,16 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
-from pyspark.sql.types import StructType
+from pyspark.sql.types import MapType, StructType
 
 from ferrylane.functions.columns import utc_date
-from ferrylane.session import read_table, scratch_path
+from ferrylane.plans.sync import upsert_newer
+from ferrylane.session import read_table, scratch_path, session_settings, shared_checkpoint_dir
 from ferrylane.sources.slices import REGION_B_FILTER, TRANSACTIONS, read_slice
 
+#: Tasks that share the rows of one partition value in a batch.
+WRITERS = 2
+
 
 def run_until_drained(query: StreamingQuery) -> None:
     """Wait for an available-now query and surface its failure, if any."""
@@ -62,14 +69,38 @@ def incremental_transfer(
     columns: Sequence[str] | None,
     partition_by: Sequence[str] = (),
 ) -> StreamingQuery:
-    """Append filtered, projected new source rows to a Parquet target, exactly once."""
+    """Append filtered, projected new source rows to a Parquet target, exactly once.
+
+    The rows of a partition value are gathered in at most ``WRITERS`` tasks, so each
+    batch adds few files to it, and a value that many rows share is still divided.
+    """
     rows = read_slice(source, columns, condition)
+    if partition_by:
+        plain = [f.name for f in rows.schema if not isinstance(f.dataType, MapType)]  # maps have no hash
+        rows = rows.repartition(*partition_by, F.pmod(F.xxhash64(*plain), F.lit(WRITERS)))
     writer = rows.writeStream.format("parquet").option("checkpointLocation", checkpoint).outputMode("append")
     if partition_by:
         writer = writer.partitionBy(*partition_by)
     return writer.trigger(availableNow=True).start(target_path)
 
 
+def upsert_stream(source: DataFrame, target: str, checkpoint: str, key: str, order: Sequence[str]) -> StreamingQuery:
+    """Keep the partitioned table ``target`` at the latest version of each ``key`` of a stream.
+
+    The table exists and has the stream's columns; the greatest by ``order`` is the latest
+    (:func:`~ferrylane.plans.sync.upsert_newer`).
+    """
+
+    def merge(batch: DataFrame, _batch_id: int) -> None:
+        # streams switch adaptive execution off, but each merge is a batch job, and needs it to size its files
+        with session_settings(batch.sparkSession, {"spark.sql.adaptive.enabled": "true"}):
+            shared_checkpoint_dir(batch.sparkSession)
+            upsert_newer(batch.checkpoint(), target, key, order)
+
+    writer = source.writeStream.option("checkpointLocation", checkpoint).foreachBatch(merge)
+    return writer.trigger(availableNow=True).start()
+
+
 def running_audit_stats(source: DataFrame, output_path: str, checkpoint: str) -> StreamingQuery:
     """Per-table attempts, successes, rows and last transfer time, updated per batch.
 
