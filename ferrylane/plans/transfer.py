@@ -1,13 +1,14 @@
 """Moving tables: one spec, a job of specs, or an ad hoc transfer.
 
 Each table spec becomes one Spark plan, ``read -> filter -> select -> observe ->
-write``, run by a single write action: the source is scanned once, and the rows
-read and written are counted on that scan with an :class:`Observation` rather
-than by a separate ``count()``. Before anything is read, the spec is validated
+write``, run by a single write action: the source is scanned once, and its rows are
+counted as they are written, with an :class:`Observation`, rather than by a separate
+``count()``. Before anything is read, the spec is validated
 and the target's schema is checked; an ``ignore`` or ``errorifexists`` spec that
 meets an existing target reads nothing.
 
-A job runs its specs in ``seq`` order. A failing spec becomes a result row with
+A job runs its specs in ``seq`` order, or several at once where none depends on another's
+tables. A failing spec becomes a result row with
 ``success = false``, zero rows and the error message, and the job goes on with
 the next spec. Every attempt can be recorded in an audit table; audit writes are
 best effort and reported through ``audited``.
@@ -15,13 +16,16 @@ best effort and reported through ``audited``.
 
 from __future__ import annotations
 
+import contextlib
 import logging
 import traceback
 import uuid
-from collections.abc import Callable, Mapping, Sequence
+from collections.abc import Callable, Iterator, Mapping, Sequence
+from concurrent.futures import Future, ThreadPoolExecutor, wait
 from dataclasses import dataclass
 from datetime import datetime, timedelta, timezone
 
+from pyspark import inheritable_thread_target
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
@@ -40,7 +44,7 @@ from ferrylane.operators.catalog import table_exists
 from ferrylane.operators.schema import compare_columns
 from ferrylane.operators.writes import TargetExistsError, write_table
 from ferrylane.plans.audit import audit_append, audit_init, audit_rows
-from ferrylane.session import case_sensitive, read_table, scratch_database, session_settings
+from ferrylane.session import case_sensitive, read_table, scratch_database, session_settings, sibling_session
 from ferrylane.sources.jdbc import JdbcSource, auto_split_scan
 from ferrylane.sources.slices import REGION_B_COLUMNS, REGION_B_FILTER, TRANSACTIONS, read_slice
 from ferrylane.spec import Endpoint, SpecError, TableSpec, check_mode, clean_filter, is_all_columns, parse_column_list, specs_from_rows
@@ -216,19 +220,19 @@ def load_counted(
     partition_by: Sequence[str] = (),
     fmt: str = "parquet",
 ) -> tuple[int, int, bool]:
-    """Write ``df`` to ``target`` and count rows read and written on the write's own scan.
+    """Write ``df`` to ``target`` and count its rows on the way.
 
-    Returns ``(rows_read, rows_transferred, skipped)``. A skipped ``ignore`` load
-    reads nothing and reports zero rows; the observations are only read after a
-    write has run, since reading one before would wait forever.
+    Returns ``(rows_read, rows_transferred, skipped)``. Every row read is written, so the
+    two are one number, taken from the tasks that write: Spark counts each of those once,
+    but may count tasks before a shuffle again when an executor is lost. A skipped
+    ``ignore`` load reads nothing and reports zero rows; the observation is only read
+    after a write has run, since reading it before would wait forever.
     """
-    read_obs = Observation(f"read_{uuid.uuid4().hex[:8]}")
-    written_obs = Observation(f"written_{uuid.uuid4().hex[:8]}")
-    counted = df.observe(read_obs, F.count(F.lit(1)).alias("rows"))
-    outcome = write_table(counted, target, mode, partition_by, fmt, written=written_obs)
-    if outcome.skipped:
+    written = Observation(f"written_{uuid.uuid4().hex[:8]}")
+    if write_table(df, target, mode, partition_by, fmt, written=written).skipped:
         return 0, 0, True
-    return int(read_obs.get["rows"]), int(written_obs.get["rows"]), False
+    rows = int(written.get["rows"])
+    return rows, rows, False
 
 
 def run_spec(
@@ -293,6 +297,24 @@ def record_attempt(spark: SparkSession, attempt: Attempt, audit_table: str) -> b
     return audit_append(audit_rows(results, spec_df), audit_table)
 
 
+@contextlib.contextmanager
+def audited(spark: SparkSession, job_id: str, spec: TableSpec, audit_table: str | None) -> Iterator[Attempt]:
+    """An attempt that leaves one row in ``audit_table``, if given, also when the block fails; the error is raised on."""
+    attempt = Attempt(spec=spec, job_id=job_id, started_at=_now())
+    try:
+        yield attempt
+        attempt.success = True
+    except Exception as e:
+        log.exception("%s could not be moved to %s", spec.source_table, spec.target_table)
+        attempt.error = "".join(traceback.format_exception_only(type(e), e)).strip()
+        raise
+    finally:
+        attempt.ended_at = _now()
+        if audit_table:
+            audit_init(spark, audit_table)
+            record_attempt(spark, attempt, audit_table)
+
+
 # A job -----------------------------------------------------------------------------------------
 
 
@@ -325,6 +347,37 @@ def validate_specs(spark: SparkSession, specs: Sequence[TableSpec], endpoints: M
     return [spec_problems(s, endpoints, schema.names if schema else None) for s, schema in zip(specs, known, strict=True)]
 
 
+def _waits_for(spark: SparkSession, specs: Sequence[TableSpec], endpoints: Mapping[str, Endpoint]) -> list[list[int]]:
+    """For each spec the places of earlier ones that write a table it uses, or read the one it writes."""
+    here, used = spark.catalog.currentDatabase(), []
+    for s in specs:
+        names = []
+        for end, table in ((endpoints.get(s.source_endpoint), s.source_table), (endpoints.get(s.target_endpoint), s.target_table)):
+            full = source_name(end, table) if end is not None and end.kind == "catalog" else None
+            names.append(full and (full if "." in full else f"{here}.{full}").lower())
+        used.append(names)
+    return [
+        [j for j in range(i) if (used[j][1] and used[j][1] in used[i]) or (used[i][1] and used[i][1] == used[j][0])]
+        for i in range(len(specs))
+    ]
+
+
+def _attempts(spark: SparkSession, run: Callable[[SparkSession, int], Attempt], waits: list[list[int]], at_once: int) -> Iterator[Attempt]:
+    """The attempts in order, each started when those it waits for are over, ``at_once`` at most."""
+    runs: list[Future] = []
+
+    def start(i: int) -> Attempt:
+        wait([runs[j] for j in waits[i]])
+        spark.sparkContext.setLocalProperty("spark.scheduler.pool", f"transfer-{i}")  # a fair share, if the scheduler is fair
+        return run(sibling_session(spark), i)
+
+    with ThreadPoolExecutor(at_once) as pool:
+        for i in range(len(waits)):
+            runs.append(pool.submit(inheritable_thread_target(spark)(start), i))
+        for one in runs:
+            yield one.result()
+
+
 def transfer_job(
     spark: SparkSession,
     job_id: str,
@@ -333,9 +386,14 @@ def transfer_job(
     audit_table: str | None = None,
     time_zone: str | None = "UTC",
     on_attempt: Callable[[Attempt], None] | None = None,
+    at_once: int = 1,
 ) -> DataFrame:
     """Run a job's specs in seq order and return one result row per spec.
 
+    With ``at_once`` above 1, that many specs run side by side. One that shares a catalog
+    table with an earlier spec, where either writes it, waits for that spec. Results and
+    audit rows keep their order. Temporary views can't be sources then.
+
     A failing spec does not stop the job. When ``audit_table`` is given, each
     spec with auditing enabled leaves one audit row, and ``audited`` tells
     whether that write succeeded. The job failed if any row has ``success = false``.
@@ -348,9 +406,16 @@ def transfer_job(
         except Exception:
             log.exception("audit table %s cannot be prepared; the job runs without it", audit_table)
             audit_table = None
+
+    def run(session: SparkSession, i: int) -> Attempt:
+        return run_spec(session, job_id, ordered[i], endpoints, problems[i], time_zone)
+
+    if at_once > 1:
+        attempts = _attempts(spark, run, _waits_for(spark, ordered, endpoints), at_once)
+    else:
+        attempts = (run(spark, i) for i in range(len(ordered)))
     rows = []
-    for i, spec in enumerate(ordered):
-        attempt = run_spec(spark, job_id, spec, endpoints, problems[i], time_zone)
+    for spec, attempt in zip(ordered, attempts, strict=True):
         if audit_table and spec.enable_audit:
             attempt.audited = record_attempt(spark, attempt, audit_table)
         if on_attempt is not None:

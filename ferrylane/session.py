@@ -79,3 +79,13 @@ def session_settings(spark: SparkSession, settings: Mapping[str, str]) -> Iterat
 
 def case_sensitive(spark: SparkSession) -> bool:
     return spark.conf.get("spark.sql.caseSensitive", "false").lower() == "true"
+
+
+def sibling_session(spark: SparkSession) -> SparkSession:
+    """A session with the same catalog, current database and settings, whose own settings can then change alone."""
+    other = spark.newSession()
+    for key, value in spark.conf.getAll.items():
+        if spark.conf.isModifiable(key):
+            other.conf.set(key, value)
+    other.catalog.setCurrentDatabase(spark.catalog.currentDatabase())
+    return other

@@ -125,3 +125,42 @@ def test_specs_in_memory_are_checked_like_stored_ones(spark, small_dir):
     specs = specs_from_rows([r.asDict() for r in stored["transfer_specs"].collect()])
     assert {s.spec_id: tx.spec_problems(s, endpoints, columns.get(s.source_table)) for s in specs} == expected
     assert sum(map(len, expected.values())) > 3
+
+
+def test_specs_side_by_side_give_the_results_of_one_after_the_other(spark, setup, monkeypatch):
+    """Specs that share a table keep their order; others overlap."""
+    _, db, endpoints = setup
+    running, most, run_spec = set(), [], tx.run_spec
+
+    def watched(session, job_id, spec, *args):
+        running.add(spec.seq)
+        most.append(set(running))
+        try:
+            return run_spec(session, job_id, spec, *args)
+        finally:
+            running.discard(spec.seq)
+
+    monkeypatch.setattr(tx, "run_spec", watched)
+
+    def specs(suffix):
+        copied = TableSpec(f"first{suffix}", f"copy{suffix}", source_endpoint="tgt", target_endpoint="tgt", seq=4)
+        return [
+            spec(1, "people", f"first{suffix}", columns=("id", "name"), partition_by=("name",)),
+            spec(2, "people", f"second{suffix}", filter_condition="region = 'B'"),
+            spec(3, "items", f"third{suffix}"),
+            copied,
+            spec(5, "people", f"FIRST{suffix}", columns=("id", "name"), write_mode="append"),
+            spec(6, "missing", f"nowhere{suffix}"),
+        ]
+
+    def outcome(suffix, at_once):
+        rows = tx.transfer_job(spark, "j", specs(suffix), endpoints, f"{db}.log{suffix}", at_once=at_once).collect()
+        assert spark.table(f"{db}.log{suffix}").count() == 6
+        return [(r.seq, r.success, r.audited, r.rows_read, r.rows_transferred) for r in rows]
+
+    one_by_one = outcome("_a", 1)
+    assert max(map(len, most)) == 1
+    assert one_by_one == outcome("_b", 4) == [(1, True, True, 5, 5), (2, True, True, 3, 3), (3, True, True, 1, 1), (4, True, True, 5, 5), (5, True, True, 5, 5), (6, False, True, 0, 0)]
+    assert max(map(len, most)) > 1
+    assert not any({1, 4} <= m or {1, 5} <= m or {4, 5} <= m for m in most)
+    assert spark.table(f"{db}.first_b").count() == 10 and spark.table(f"{db}.copy_b").count() == 5
