@@ -95,3 +95,11 @@ def test_an_empty_source_creates_nothing(spark, source):
     source.run("DELETE FROM T")
     assert incremental.load_new_rows(spark, "job", SPEC, source.endpoint, "arrived", target) == 0
     assert not table_exists(spark, target)
+
+
+def test_a_dry_run_lets_the_database_count(spark, source):
+    from ferrylane.plans.dry_run import dry_run
+
+    endpoints = {"shop": source.endpoint, "lake": Endpoint("lake", "catalog", database=scratch_database(spark, "dry"))}
+    planned = dry_run(spark, "job", [TableSpec("T", "t", ("k", "p"), "k > 1", source_endpoint="shop", target_endpoint="lake", spec_id=1)], endpoints)
+    assert tuple(planned.first()) == (1, "job", 1, "create", None, 4)

@@ -9,6 +9,7 @@ from ferrylane.operators import writes
 from ferrylane.operators.schema import compare_columns
 from ferrylane.plans import transfer as tx
 from ferrylane.plans.audit import AUDIT_COLUMNS
+from ferrylane.plans.dry_run import dry_run
 from ferrylane.plans.specs import spec_validation
 from ferrylane.session import read_table, scratch_database, scratch_path
 from ferrylane.sources.jdbc import choose_split_column
@@ -164,3 +165,30 @@ def test_specs_side_by_side_give_the_results_of_one_after_the_other(spark, setup
     assert max(map(len, most)) > 1
     assert not any({1, 4} <= m or {1, 5} <= m or {4, 5} <= m for m in most)
     assert spark.table(f"{db}.first_b").count() == 10 and spark.table(f"{db}.copy_b").count() == 5
+
+
+def test_a_dry_run_tells_what_the_job_then_does(spark, setup):
+    _, db, endpoints = setup
+    writes.write_table(spark.createDataFrame([(9,)], "id bigint"), f"{db}.narrow", "overwrite")
+    specs = [
+        spec(1, "people", "fresh", columns=("id", "name"), filter_condition="region = 'B'", spec_id=1),
+        spec(2, "people", "fresh", columns=("id", "name"), write_mode="append", spec_id=2),
+        spec(3, "people", "FRESH", columns=("id",), write_mode="append", spec_id=3),  # lacks a column by then
+        spec(4, "people", "fresh", columns=("id",), filter_condition=" ", spec_id=4),
+        spec(5, "people", "fresh", columns=("id",), write_mode="ignore", spec_id=5),
+        spec(6, "people", "fresh", columns=("id",), write_mode="error", spec_id=6),
+        spec(7, "people", "narrow", columns=("id", "name"), spec_id=7),
+        spec(8, "missing", "nowhere", spec_id=8),
+        spec(9, "people", "nowhere", write_mode="apend", spec_id=9),
+        spec(10, "people", "nowhere", columns=("id", "nmae"), spec_id=10),
+    ]
+    before = {t.name for t in spark.catalog.listTables(db)}
+    plan = [tuple(r)[3:] for r in dry_run(spark, "j", specs, endpoints).orderBy("seq").collect()]
+    assert plan == [
+        ("create", None, 3), ("append", None, 5), ("fail", "schema_mismatch", None), ("replace", None, 5), ("skip", None, 0),
+        ("fail", "target_exists", None), ("fail", "schema_mismatch", None), ("fail", "missing_source", None),
+        ("fail", "invalid_spec", None), ("fail", "invalid_spec", None),
+    ]
+    assert {t.name for t in spark.catalog.listTables(db)} == before
+    done = tx.transfer_job(spark, "j", specs, endpoints).orderBy("seq").collect()
+    assert [(r.success, r.rows_transferred) for r in done] == [(problem is None, rows or 0) for _, problem, rows in plan]
