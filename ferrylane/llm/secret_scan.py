@@ -4,8 +4,9 @@ The rules find assigned passwords and tokens, access keys and long hexadecimal
 strings. Every other run of at least 12 characters, ordinary words among them, is a
 candidate. A convolutional network reads it with the characters around it and
 says how likely it is a secret. The network learns from labelled findings. A part of
-them is kept aside to turn its output into a probability and to choose the highest
-threshold that still finds the required share of the secrets.
+them is kept aside to turn its output into a probability and to choose a threshold
+that finds the required share of the secrets: the highest, or a lower one where nearly
+all ordinary runs lie well below it.
 
 Positions are code points and ends are exclusive. A null text counts as empty and has
 no findings; repeated rows have equal ones. Without labelled findings of both kinds
@@ -145,8 +146,11 @@ def fit_network(texts: list[str], labels: np.ndarray, recall: float = 0.98, epoc
         model.slope -= 0.05 * float((miss * raw).mean())
         model.shift -= 0.05 * float(miss.mean())
     # the recall has to be reached both where the secrets stand and in ordinary text
-    secrets = np.sort(model.probability(raw)[truth == 1].reshape(2, -1), axis=1)
-    model.threshold = float(secrets[:, int((1 - recall) * secrets.shape[1])].min())
+    secrets = np.sort(raw[truth == 1].reshape(2, -1), axis=1)
+    reached = secrets[:, int((1 - recall) * secrets.shape[1])].min()
+    # if ordinary runs leave a gap below that, its upper half is for secrets unlike those labelled
+    middle = (reached + np.quantile(raw[truth == 0], 0.9995)) / 2
+    model.threshold = float(model.probability(min(reached, middle)))
     return model
 
 
