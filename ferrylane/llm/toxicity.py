@@ -95,7 +95,7 @@ def _count_cues(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for label, text in zip(labels, texts, strict=True):
             counts[label].update({cue for word in set(_WORD.findall(text.lower())) for cue in cues_of(word)})
     for label, own in counts.items():
-        yield pa.record_batch({"cue": pa.array(own.keys(), pa.string()), "label": [label] * len(own), "n": pa.array(own.values(), pa.int64())})
+        yield pa.record_batch({"cue": pa.array(own.keys(), pa.string()), "label": pa.array([label] * len(own), pa.int64()), "n": pa.array(own.values(), pa.int64())})
 
 
 def find_cues(sample: DataFrame, texts: dict[int, int], min_docs: int, lift: float, most: int) -> list[str]:

@@ -47,6 +47,12 @@ def test_unseen_documents_and_their_sentences(judged):
         assert all(len(text.split()) < 12 for text in found)
 
 
+def test_cues_where_tasks_see_one_class_only(spark):
+    rows = [(k % 2, insult(3 * k) if k % 2 else prose(k)) for k in range(20)]
+    sample = spark.createDataFrame(rows, "label long, text string").repartitionByRange(2, "label")
+    assert "blorgh-" in toxicity.find_cues(sample, {0: 10, 1: 10}, 2, 4.0, 100)
+
+
 def test_score_is_the_noisy_or_of_the_sentences():
     model = toxicity.ToxicityModel({"vile": 2.0, "vile-": 3.0, "odd": -1.0}, -1.5)
     score, found = model.judge("A vile thing. Nothing here! An odd one.\nVilest of all")
